@@ -1,0 +1,178 @@
+"""Shared building blocks of the end-to-end jobs.
+
+``FilingData`` derives the normalised tables (filings, facts, labels,
+directory, report index) from a folder of landed tables, lazily and once
+per object. ``StatementExtraction`` locates the statement pages of a set of
+filings, parses them once into a written cell table and derives lines,
+dates, units, amounts, rejects and the long statements from it.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerspark.operators import extract, filings as filing_ops, history as hist, reports
+from ledgerspark.session import materialize
+from ledgerspark.sources import directory as directory_src
+from ledgerspark.sources import facts as facts_src
+from ledgerspark.sources import pages as pages_src
+from ledgerspark.sources import submissions as subs_src
+from ledgerspark.sources import summaries as summaries_src
+from ledgerspark.sources.tables import Tables
+
+PAGE = ["cik", "accession", "file_name"]
+
+
+class FilingData:
+    """Normalised tables derived from one folder of landed tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.tables = Tables(spark, data_dir)
+
+    @cached_property
+    def filing_index(self) -> DataFrame:
+        return subs_src.filing_index(self.tables.submissions)
+
+    @cached_property
+    def filings(self) -> DataFrame:
+        return filing_ops.filings_by_form(self.filing_index)
+
+    @cached_property
+    def flat_facts(self) -> DataFrame:
+        return facts_src.flatten_facts(self.tables.xbrl_facts)
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return facts_src.concept_labels(self.tables.xbrl_facts)
+
+    @cached_property
+    def directory(self) -> DataFrame:
+        return directory_src.ticker_directory(self.tables.ticker_entries)
+
+    @cached_property
+    def directory_with_pos(self) -> DataFrame:
+        return directory_src.ticker_directory(self.tables.ticker_entries, keep_position=True)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return subs_src.company_profiles(self.tables.submissions)
+
+    @cached_property
+    def resolved_requests(self) -> DataFrame:
+        return filing_ops.resolve_tickers(self.tables.ticker_requests, self.directory)
+
+    @cached_property
+    def report_index(self) -> DataFrame:
+        return summaries_src.report_index(self.tables.filing_summaries)
+
+    @cached_property
+    def statement_reports(self) -> DataFrame:
+        return reports.statement_reports(self.report_index)
+
+    @cached_property
+    def resolved_statements(self) -> DataFrame:
+        return reports.resolve_statement(self.statement_reports, self.tables.statement_aliases)
+
+    @cached_property
+    def resolved_disclosures(self) -> DataFrame:
+        return reports.resolve_disclosure(self.report_index, self.tables.statement_aliases)
+
+    @cached_property
+    def recent(self) -> DataFrame:
+        return filing_ops.recent_filings(self.filings)
+
+    def extraction(self, filings: DataFrame | None = None) -> "StatementExtraction":
+        return StatementExtraction(self, self.filings if filings is None else filings)
+
+    def history_parts(self):
+        """Stitched rows, extraction and history of the recent filings of every series."""
+        recent = self.recent
+        ex = self.extraction(self.filings.join(recent.select("cik", "accession"), ["cik", "accession"], "left_semi"))
+        consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
+        stitched = hist.stitch(consolidated, recent)
+        return ex, stitched, hist.statement_history(stitched, self.labels)
+
+
+class StatementExtraction:
+    """The statement pages of ``filings``, parsed once, and everything derived from them."""
+
+    def __init__(self, data: FilingData, filings: DataFrame, statements=reports.STATEMENTS):
+        self.data = data
+        self.spark = data.spark
+        self.filings = filings
+        self.statements = statements
+        keys = filings.select("cik", "accession").distinct()
+        self.resolved = data.resolved_statements.filter(
+            F.col("statement").isin(list(statements))
+        ).join(keys, ["cik", "accession"], "left_semi")
+        self.landed = data.tables.report_pages.select(*PAGE, "content").join(
+            self.resolved.select(*PAGE).distinct(), PAGE, "left_semi"
+        )
+        self.pages = pages_src.parsed_pages(self.spark, self.landed)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return materialize(self.spark, pages_src.page_cells(self.pages), "statement-cells")
+
+    @cached_property
+    def page_keys(self) -> DataFrame:
+        return self.landed.select(*PAGE).distinct()
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return extract.statement_lines(self.cells)
+
+    @cached_property
+    def statement_cells(self) -> DataFrame:
+        return extract.statement_cells(self.cells, self.lines)
+
+    @cached_property
+    def periods(self) -> DataFrame:
+        return extract.statement_periods(self.cells)
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return extract.statement_units(self.cells, self.page_keys)
+
+    @cached_property
+    def amounts(self) -> DataFrame:
+        return extract.statement_amounts(self.statement_cells, self.units)
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        return extract.page_checks(self.lines, self.statement_cells, self.periods, self.amounts, self.page_keys)
+
+    @cached_property
+    def wanted(self) -> DataFrame:
+        return self.filings.select(
+            "cik", "accession", F.explode(F.array(*[F.lit(s) for s in self.statements])).alias("statement")
+        ).distinct()
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return extract.statement_rejects(self.wanted, self.resolved, self.page_keys, self.checks)
+
+    @cached_property
+    def aligned(self) -> DataFrame:
+        """Aligned rows of every located, landed and passing statement, per statement type."""
+        by_page = extract.align_periods(self.statement_cells, self.periods, self.amounts, self.units)
+        assigned = by_page.join(self.resolved.select("cik", "accession", "statement", "file_name"), PAGE)
+        return assigned.join(self.rejects.select("cik", "accession", "statement"),
+                             ["cik", "accession", "statement"], "left_anti").select(
+            "cik", "accession", "statement", "row_pos", "col_pos", "concept", "period_end", "value", "scale"
+        )
+
+    def deduplicated(self, by_concept: bool = False) -> DataFrame:
+        return extract.dedup_statement_rows(self.aligned, ["cik", "accession", "statement"], by_concept)
+
+    @cached_property
+    def filing_statements(self) -> DataFrame:
+        forms = self.filings.select("cik", "accession", "form").distinct()
+        return self.deduplicated().join(forms, ["cik", "accession"]).select(
+            "cik", "accession", "form", "statement", "row_pos", "col_pos", "concept", "period_end",
+            "value", "scale",
+        )
