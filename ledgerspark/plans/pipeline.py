@@ -93,7 +93,7 @@ class FilingData:
         recent = self.recent
         ex = self.extraction(self.filings.join(recent.select("cik", "accession"), ["cik", "accession"], "left_semi"))
         consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
-        stitched = hist.stitch(consolidated, recent)
+        stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
         return ex, stitched, hist.statement_history(stitched, self.labels)
 
 
@@ -128,7 +128,7 @@ class StatementExtraction:
 
     @cached_property
     def statement_cells(self) -> DataFrame:
-        return extract.statement_cells(self.cells, self.lines)
+        return materialize(self.spark, extract.statement_cells(self.cells, self.lines), "statement-lines")
 
     @cached_property
     def periods(self) -> DataFrame:
@@ -144,7 +144,8 @@ class StatementExtraction:
 
     @cached_property
     def checks(self) -> DataFrame:
-        return extract.page_checks(self.lines, self.statement_cells, self.periods, self.amounts, self.page_keys)
+        checks = extract.page_checks(self.lines, self.statement_cells, self.periods, self.amounts, self.page_keys)
+        return materialize(self.spark, checks, "page-checks")
 
     @cached_property
     def wanted(self) -> DataFrame:
@@ -154,7 +155,8 @@ class StatementExtraction:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return extract.statement_rejects(self.wanted, self.resolved, self.page_keys, self.checks)
+        rejects = extract.statement_rejects(self.wanted, self.resolved, self.page_keys, self.checks)
+        return materialize(self.spark, rejects, "statement-rejects")
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -172,7 +174,8 @@ class StatementExtraction:
     @cached_property
     def filing_statements(self) -> DataFrame:
         forms = self.filings.select("cik", "accession", "form").distinct()
-        return self.deduplicated().join(forms, ["cik", "accession"]).select(
+        statements = self.deduplicated().join(forms, ["cik", "accession"]).select(
             "cik", "accession", "form", "statement", "row_pos", "col_pos", "concept", "period_end",
             "value", "scale",
         )
+        return materialize(self.spark, statements, "filing-statements")
