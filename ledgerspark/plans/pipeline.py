@@ -90,7 +90,7 @@ class FilingData:
 
     def history_parts(self):
         """Stitched rows, extraction and history of the recent filings of every series."""
-        recent = self.recent
+        recent = materialize(self.spark, self.recent, "recent-filings")
         ex = self.extraction(self.filings.join(recent.select("cik", "accession"), ["cik", "accession"], "left_semi"))
         consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
         stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
@@ -103,12 +103,16 @@ class StatementExtraction:
     def __init__(self, data: FilingData, filings: DataFrame, statements=reports.STATEMENTS):
         self.data = data
         self.spark = data.spark
-        self.filings = filings
+        # The filing list and the located files are small and feed every
+        # branch below; writing them once keeps the summary parse and the
+        # filing windows out of each branch's plan.
+        self.filings = materialize(self.spark, filings.select(
+            "cik", "filing_pos", "accession", "form", "report_date"), "extraction-filings")
         self.statements = statements
-        keys = filings.select("cik", "accession").distinct()
-        self.resolved = data.resolved_statements.filter(
+        keys = self.filings.select("cik", "accession").distinct()
+        self.resolved = materialize(self.spark, data.resolved_statements.filter(
             F.col("statement").isin(list(statements))
-        ).join(keys, ["cik", "accession"], "left_semi")
+        ).join(keys, ["cik", "accession"], "left_semi"), "resolved-statements")
         self.landed = data.tables.report_pages.select(*PAGE, "content").join(
             self.resolved.select(*PAGE).distinct(), PAGE, "left_semi"
         )
