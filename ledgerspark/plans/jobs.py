@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import extract, facts as fact_ops, filings as filing_ops
 from ledgerspark.operators import history as hist, reports, store
-from ledgerspark.plans.pipeline import PAGE, FilingData
+from ledgerspark.plans.filing_data import PAGE, FilingData
 from ledgerspark.session import materialize, run_dir
 from ledgerspark.sources import directory as directory_src
 from ledgerspark.sources import pages as pages_src
