@@ -19,8 +19,6 @@ from ledgerspark.sources import pages as pages_src
 from ledgerspark.sources import statement_csv
 from ledgerspark.sources import submissions as subs_src
 
-MAX_PIVOT_DATES = 1000
-
 # -- directory, profiles and filings -----------------------------------------
 
 
@@ -162,10 +160,18 @@ def quarterly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dates_of(df: DataFrame) -> list:
-    dates = df.select("period_end").filter(F.col("period_end").isNotNull()).distinct().limit(MAX_PIVOT_DATES + 1)
+    """Every distinct period_end, the default column list of a wide export.
+
+    Bounded by the session's ``spark.sql.pivotMaxValues``, the same bound
+    Spark puts on a pivot without values; beyond it the caller must name the
+    dates, since a wider table is not a useful export.
+    """
+    spark = df.sparkSession
+    bound = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
+    dates = df.select("period_end").filter(F.col("period_end").isNotNull()).distinct().limit(bound + 1)
     found = [r[0] for r in dates.collect()]
-    if len(found) > MAX_PIVOT_DATES:
-        raise ValueError(f"more than {MAX_PIVOT_DATES} dates; pass the dates to pivot on")
+    if len(found) > bound:
+        raise ValueError(f"more than {bound} dates (spark.sql.pivotMaxValues); pass the dates to pivot on")
     return found
 
 

@@ -186,3 +186,32 @@ def test_refresh_directory(spark):
     assert refresh_directory(spark, entries, path).first().cik == "0000000001"
     assert refresh_directory(spark, newer, path).first().cik == "0000000001"
     assert refresh_directory(spark, newer, path, update=True).first().cik == "0000000002"
+
+
+def test_income_timeline_per_request(spark):
+    requests = spark.createDataFrame(
+        [(0, "ABC", "c1", "10-Q", "quarter"), (1, "ABC", "c1", "10-Q", "quarter"), (2, "XYZ", "c2", "10-K", None),
+         (3, "NOPE", None, "10-K", None)],
+        "request_id bigint, ticker_norm string, cik string, form_norm string, mode string")
+    stored_rows = spark.createDataFrame(
+        [("ABC", "10-Q", "income_statement", "Revenue net", 0, D22, Decimal("5")),
+         ("ABC", "10-Q", "balance_sheet", "Revenue", 0, D22, Decimal("9"))],
+        "ticker string, form string, statement string, label string, line_no int, period_end date, value decimal(28,6)")
+    h = [("c1", "k1", "Cost", 0, D22, Decimal("1"), "unstated", "a", "10-K", "income_statement"),
+         ("c1", "k2", "Revenues", 1, D22, Decimal("2"), "unstated", "a", "10-K", "income_statement"),
+         ("c1", "k3", "Revenue", 0, D22, Decimal("3"), "unstated", "a", "10-Q", "income_statement"),
+         ("c2", "k4", "Other", 0, D21, Decimal("4"), "unstated", "b", "10-K", "income_statement"),
+         ("c2", "k5", "Revenue total", 1, D21, Decimal("6"), "unstated", "b", "10-K", "income_statement"),
+         ("c2", "k6", "Revenue", 0, D21, Decimal("7"), "unstated", "b", "10-K", "balance_sheet")]
+    history = spark.createDataFrame(h, store.HISTORY_DDL)
+    got = sorted((r.request_id, r.form, r.label, r.value, r.revenue_line)
+                 for r in store.income_timeline(requests, stored_rows, history).collect())
+    # The stored 10-Q file of ABC wins over the built 10-Q series; its 10-K series is built.
+    # 'Revenues' is not the keyword 'Revenue', so the ABC 10-K series has no revenue line.
+    assert got == [
+        (0, "10-K", "Cost", Decimal("1"), -1), (0, "10-K", "Revenues", Decimal("2"), -1),
+        (0, "10-Q", "Revenue net", Decimal("5"), 0),
+        (1, "10-K", "Cost", Decimal("1"), -1), (1, "10-K", "Revenues", Decimal("2"), -1),
+        (1, "10-Q", "Revenue net", Decimal("5"), 0),
+        (2, "10-K", "Other", Decimal("4"), 1), (2, "10-K", "Revenue total", Decimal("6"), 1),
+    ]
