@@ -116,7 +116,7 @@ class StatementExtraction:
         self.landed = data.tables.report_pages.select(*PAGE, "content").join(
             self.resolved.select(*PAGE).distinct(), PAGE, "left_semi"
         )
-        self.pages = pages_src.parsed_pages(self.spark, self.landed)
+        self.pages = pages_src.parsed_pages(self.spark, self.landed, data.tables.report_pages)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -148,8 +148,7 @@ class StatementExtraction:
 
     @cached_property
     def checks(self) -> DataFrame:
-        checks = extract.page_checks(self.lines, self.statement_cells, self.periods, self.amounts, self.page_keys)
-        return materialize(self.spark, checks, "page-checks")
+        return extract.page_checks(self.lines, self.statement_cells, self.periods, self.amounts, self.page_keys)
 
     @cached_property
     def wanted(self) -> DataFrame:

@@ -274,7 +274,7 @@ def _note_cells(data: FilingData, statement: str) -> DataFrame:
         keys, ["cik", "accession"], "left_semi"
     )
     landed = data.tables.report_pages.join(resolved.select(*PAGE).distinct(), PAGE, "left_semi")
-    cells = pages_src.page_cells(pages_src.parsed_pages(data.spark, landed))
+    cells = pages_src.page_cells(pages_src.parsed_pages(data.spark, landed, data.tables.report_pages))
     return cells.join(resolved.select(*PAGE), PAGE)
 
 

@@ -39,14 +39,21 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def parse_parallelism(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy Python steps: at least the shuffle partitions and the cores.
+def parse_parallelism(spark: SparkSession, source: DataFrame | None = None) -> int:
+    """Partitions for CPU-heavy Python steps: the most of shuffle partitions, cores and input splits.
 
     Adaptive execution sizes partitions by bytes, which puts a whole small
     table of pages in one task; an explicit count keeps every core parsing.
+    ``source`` is the landed table the pages come from (a plain scan, so
+    counting its splits runs no job): with at least one partition per input
+    split, bounded by ``spark.sql.files.maxPartitionBytes``, the share of
+    each parse task stays bounded however large the table grows.
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    n = max(shuffle, spark.sparkContext.defaultParallelism)
+    if source is not None:
+        n = max(n, source.rdd.getNumPartitions())
+    return n
 
 
 def shared_dir(spark: SparkSession) -> str:

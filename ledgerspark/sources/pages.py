@@ -30,11 +30,15 @@ def compact_report_pages(spark: SparkSession, report_pages: DataFrame, store_pat
     return spark.read.schema(PAGE_DDL).parquet(store_path)
 
 
-def parsed_pages(spark: SparkSession, report_pages: DataFrame) -> DataFrame:
-    """Distinct pages spread for parsing (see ``parse_parallelism``)."""
+def parsed_pages(spark: SparkSession, report_pages: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Distinct pages spread for parsing (see ``parse_parallelism``).
+
+    ``source`` is the scan of the landed page table that ``report_pages``
+    is selected from; without it ``report_pages`` must be that scan itself.
+    """
     from ledgerspark.session import parse_parallelism
 
-    return distinct_pages(report_pages, parse_parallelism(spark))
+    return distinct_pages(report_pages, parse_parallelism(spark, report_pages if source is None else source))
 
 
 def page_cells(pages: DataFrame) -> DataFrame:
