@@ -88,10 +88,24 @@ class FilingData:
     def extraction(self, filings: DataFrame | None = None) -> "StatementExtraction":
         return StatementExtraction(self, self.filings if filings is None else filings)
 
-    def history_parts(self):
-        """Stitched rows, extraction and history of the recent filings of every series."""
-        recent = materialize(self.spark, self.recent, "recent-filings")
-        ex = self.extraction(self.filings.join(recent.select("cik", "accession"), ["cik", "accession"], "left_semi"))
+    @cached_property
+    def requested_companies(self) -> DataFrame:
+        """Distinct CIKs of the requests whose ticker resolves."""
+        return self.resolved_requests.filter(F.col("cik").isNotNull()).select("cik").distinct()
+
+    def history_parts(self, companies: DataFrame | None = None):
+        """Extraction, stitched rows and history of the recent filings of every series.
+
+        ``companies`` (a cik column) limits the work to those companies: only
+        their filings are listed and only their pages parsed, and each of
+        their series comes out exactly as in a run over every company, since
+        series, recent filings and labels are all per company.
+        """
+        filings = self.filings
+        if companies is not None:
+            filings = filings.join(companies.select("cik").distinct(), "cik", "left_semi")
+        recent = materialize(self.spark, filing_ops.recent_filings(filings), "recent-filings")
+        ex = self.extraction(filings.join(recent.select("cik", "accession"), ["cik", "accession"], "left_semi"))
         consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
         stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
         return ex, stitched, hist.statement_history(stitched, self.labels)

@@ -379,10 +379,11 @@ def label_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_COLUMNS = ["cik", "form", "statement", "concept", "label", "line_no", "period_end", "value", "scale", "accession"]
 
 
-def _written_history(data: FilingData):
-    """Build the history, write it partitioned by form and statement, log rejects, read it back."""
+def _written_history(data: FilingData, companies: DataFrame | None = None):
+    """Build the history (of ``companies`` only, if given), write it partitioned by form and
+    statement, log rejects beside it and read it back."""
     spark = data.spark
-    ex, _, history = data.history_parts()
+    ex, _, history = data.history_parts(companies)
     root = run_dir(spark, "history")
     ex.rejects.write.parquet(f"{root}/rejects")
     store.write_history(history, f"{root}/history", mode="overwrite")
@@ -394,6 +395,12 @@ def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_history(FilingData(spark, data_dir))
 
 
+def requested_statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """statement_history of the requested companies only; only their filings' pages are parsed."""
+    data = FilingData(spark, data_dir)
+    return _written_history(data, data.requested_companies)
+
+
 def statement_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statement history rendered as wide CSV lines, also written one file per series."""
     data = FilingData(spark, data_dir)
@@ -456,7 +463,7 @@ def write_statement_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_statements(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Build and store histories only for requested series with none stored."""
     data = FilingData(spark, data_dir)
-    history = _written_history(data)
+    history = _written_history(data, data.resolved_requests.filter(F.col("form_norm").isNotNull()))
     return store.backfill_statements(spark, data.resolved_requests, data.tables.stored_statement_files,
                                      history, store_path or run_dir(spark, "history-store"))
 
@@ -464,7 +471,8 @@ def backfill_statements(spark: SparkSession, data_dir: str, store_path: str | No
 def store_fiscal_calendar(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Each quarter-mode company's stored calendar, inferring and storing missing ones."""
     data = FilingData(spark, data_dir)
-    calendar = _calendar(data, _written_history(data))
+    quarter_mode = data.resolved_requests.filter(F.col("mode") == "quarter")
+    calendar = _calendar(data, _written_history(data, quarter_mode))
     return store.store_fiscal_calendar(spark, data.resolved_requests, data.tables.stored_calendars,
                                        calendar, store_path or run_dir(spark, "calendar-store"))
 
@@ -473,7 +481,7 @@ def income_timeline(spark: SparkSession, data_dir: str, store_root: str | None =
     """Each request's income history per form with its revenue line; missing series and calendars stored."""
     data = FilingData(spark, data_dir)
     root = store_root or run_dir(spark, "timeline-store")
-    history = _written_history(data)
+    history = _written_history(data, data.requested_companies)
     stored_rows = statement_csv.read_statement_csv(data.tables.stored_statement_files, data.directory)
     result = materialize(spark, store.income_timeline(data.resolved_requests, stored_rows, history), "timeline")
     store.backfill_statements(spark, data.resolved_requests, data.tables.stored_statement_files,
