@@ -379,15 +379,23 @@ def label_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 HISTORY_COLUMNS = ["cik", "form", "statement", "concept", "label", "line_no", "period_end", "value", "scale", "accession"]
 
 
-def _written_history(data: FilingData, companies: DataFrame | None = None):
-    """Build the history (of ``companies`` only, if given), write it partitioned by form and
-    statement, log rejects beside it and read it back."""
+REJECTS_DDL = "cik string, accession string, statement string, reason string"
+
+
+def _history_run(data: FilingData, companies: DataFrame | None = None) -> str:
+    """Build the history (of ``companies`` only, if given), write it under a new run folder
+    partitioned by form and statement, with the reject log beside it; return the folder."""
     spark = data.spark
     ex, _, history = data.history_parts(companies)
     root = run_dir(spark, "history")
     ex.rejects.write.parquet(f"{root}/rejects")
     store.write_history(history, f"{root}/history", mode="overwrite")
-    return spark.read.schema(store.HISTORY_DDL).parquet(f"{root}/history").select(*HISTORY_COLUMNS)
+    return root
+
+
+def _written_history(data: FilingData, companies: DataFrame | None = None) -> DataFrame:
+    root = _history_run(data, companies)
+    return data.spark.read.schema(store.HISTORY_DDL).parquet(f"{root}/history").select(*HISTORY_COLUMNS)
 
 
 def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,6 +403,12 @@ def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_history(FilingData(spark, data_dir))
 
 
+def statement_history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reject log written beside a built history: its filings' statements that could not be used."""
+    root = _history_run(FilingData(spark, data_dir))
+    return spark.read.schema(REJECTS_DDL).parquet(f"{root}/rejects")
+
+
 def requested_statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """statement_history of the requested companies only; only their filings' pages are parsed."""
     data = FilingData(spark, data_dir)
