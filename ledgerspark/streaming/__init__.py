@@ -1 +1 @@
-"""Incremental intake of newly landed pages."""
+"""Incremental intake of newly landed pages (``page_intake``)."""
