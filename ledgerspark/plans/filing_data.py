@@ -85,8 +85,12 @@ class FilingData:
     def recent(self) -> DataFrame:
         return filing_ops.recent_filings(self.filings)
 
-    def extraction(self, filings: DataFrame | None = None) -> "StatementExtraction":
-        return StatementExtraction(self, self.filings if filings is None else filings)
+    def extraction(self, filings: DataFrame | None = None, written: bool = False) -> "StatementExtraction":
+        """The statement extraction of ``filings`` (default every 10-K and 10-Q filing).
+
+        ``written`` says ``filings`` is already a written table, so it is not written again.
+        """
+        return StatementExtraction(self, self.filings if filings is None else filings, written=written)
 
     @cached_property
     def requested_companies(self) -> DataFrame:
@@ -105,7 +109,7 @@ class FilingData:
         if companies is not None:
             filings = filings.join(companies.select("cik").distinct(), "cik", "left_semi")
         recent = materialize(self.spark, filing_ops.recent_filings(filings), "recent-filings")
-        ex = self.extraction(filings.join(recent.select("cik", "accession"), ["cik", "accession"], "left_semi"))
+        ex = self.extraction(recent, written=True)
         consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
         stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
         return ex, stitched, hist.statement_history(stitched, self.labels)
@@ -114,14 +118,15 @@ class FilingData:
 class StatementExtraction:
     """The statement pages of ``filings``, parsed once, and everything derived from them."""
 
-    def __init__(self, data: FilingData, filings: DataFrame, statements=reports.STATEMENTS):
+    def __init__(self, data: FilingData, filings: DataFrame, statements=reports.STATEMENTS,
+                 written: bool = False):
         self.data = data
         self.spark = data.spark
         # The filing list and the located files are small and feed every
         # branch below; writing them once keeps the summary parse and the
         # filing windows out of each branch's plan.
-        self.filings = materialize(self.spark, filings.select(
-            "cik", "filing_pos", "accession", "form", "report_date"), "extraction-filings")
+        listed = filings.select("cik", "filing_pos", "accession", "form", "report_date")
+        self.filings = listed if written else materialize(self.spark, listed, "extraction-filings")
         self.statements = statements
         keys = self.filings.select("cik", "accession").distinct()
         self.resolved = materialize(self.spark, data.resolved_statements.filter(
