@@ -132,10 +132,7 @@ class StatementExtraction:
         self.resolved = materialize(self.spark, data.resolved_statements.filter(
             F.col("statement").isin(list(statements))
         ).join(keys, ["cik", "accession"], "left_semi"), "resolved-statements")
-        self.landed = data.tables.report_pages.select(*PAGE, "content").join(
-            self.resolved.select(*PAGE).distinct(), PAGE, "left_semi"
-        )
-        self.pages = pages_src.parsed_pages(self.spark, self.landed, data.tables.report_pages)
+        self.pages = pages_src.select_pages(self.spark, data.tables.report_pages, self.resolved)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -143,7 +140,7 @@ class StatementExtraction:
 
     @cached_property
     def page_keys(self) -> DataFrame:
-        return self.landed.select(*PAGE).distinct()
+        return self.pages.select(*PAGE)
 
     @cached_property
     def lines(self) -> DataFrame:

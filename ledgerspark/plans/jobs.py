@@ -226,8 +226,8 @@ def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed page body of each resolved statement and note file."""
     data = FilingData(spark, data_dir)
     resolved = data.resolved_statements.unionByName(data.resolved_disclosures)
-    landed = data.tables.report_pages.join(resolved.select(*PAGE).distinct(), PAGE, "left_semi")
-    return reports.attach_pages(resolved, pages_src.distinct_pages(landed))
+    pages = pages_src.select_pages(spark, data.tables.report_pages, resolved, spread=False)
+    return reports.attach_pages(resolved, pages)
 
 
 def _all_page_cells(data: FilingData) -> DataFrame:
@@ -273,8 +273,7 @@ def _note_cells(data: FilingData, statement: str) -> DataFrame:
     resolved = data.resolved_disclosures.filter(F.col("statement") == statement).join(
         keys, ["cik", "accession"], "left_semi"
     )
-    landed = data.tables.report_pages.join(resolved.select(*PAGE).distinct(), PAGE, "left_semi")
-    cells = pages_src.page_cells(pages_src.parsed_pages(data.spark, landed, data.tables.report_pages))
+    cells = pages_src.page_cells(pages_src.select_pages(data.spark, data.tables.report_pages, resolved))
     return cells.join(resolved.select(*PAGE), PAGE)
 
 

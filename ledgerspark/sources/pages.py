@@ -14,13 +14,40 @@ PAGE_DDL = "cik string, accession string, file_name string, content string"
 def distinct_pages(report_pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (cik, accession, file_name); repeated landings of a page are identical.
 
-    With ``partitions`` the pages are hashed into that many partitions by
-    page key, which the deduplication reuses, so one shuffle serves both.
+    The deduplication combines copies map-side before its shuffle, so even a
+    page landed a great many times reaches one task as at most one copy per
+    input partition. With ``partitions`` the distinct pages are then hashed
+    into that many partitions by page key; when that equals the shuffle
+    partitions Spark reuses the deduplication's shuffle for it.
     """
-    pages = report_pages.select(*PAGE_KEY, "content")
+    pages = report_pages.select(*PAGE_KEY, "content").dropDuplicates(PAGE_KEY)
     if partitions:
         pages = pages.repartition(partitions, *PAGE_KEY)
-    return pages.dropDuplicates(PAGE_KEY)
+    return pages
+
+
+# Most located page keys joined by broadcast: about 15 MB of (cik, accession, file_name).
+PAGE_KEYS_BROADCAST_ROWS = 200_000
+
+
+def select_pages(spark: SparkSession, report_pages: DataFrame, keys: DataFrame, spread: bool = True) -> DataFrame:
+    """Distinct landed pages whose (cik, accession, file_name) is in ``keys``.
+
+    A key set of at most PAGE_KEYS_BROADCAST_ROWS rows (counted first) is
+    broadcast, so only the selected pages are shuffled, once, to collapse
+    copies and, with ``spread``, to spread the parse (``parse_parallelism``).
+    A larger key set is joined to the deduplicated page table instead: the
+    deduplication's shuffle by page key also serves the join, so either way
+    the HTML crosses the network once, with copies combined map-side first.
+    """
+    from ledgerspark.session import parse_parallelism
+
+    keys = keys.select(*PAGE_KEY).distinct()
+    pages = report_pages.select(*PAGE_KEY, "content")
+    if keys.count() <= PAGE_KEYS_BROADCAST_ROWS:
+        chosen = pages.join(F.broadcast(keys), PAGE_KEY, "left_semi")
+        return distinct_pages(chosen, parse_parallelism(spark, report_pages) if spread else None)
+    return distinct_pages(pages).join(keys, PAGE_KEY, "left_semi")
 
 
 def compact_report_pages(spark: SparkSession, report_pages: DataFrame, store_path: str) -> DataFrame:

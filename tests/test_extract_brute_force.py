@@ -130,3 +130,13 @@ def test_filing_statements_match_brute_force(spark, data_root, folder):
     assert expected_rows
     assert got_rejects == expected_rejects
     assert got_rows == expected_rows
+
+
+def test_large_key_sets_select_the_same_pages(spark, data_root, monkeypatch):
+    from ledgerspark.sources import pages as pages_src
+
+    where = str(data_root / "odd")
+    statements = jobs.filing_statements(spark, where).collect()
+    monkeypatch.setattr(pages_src, "PAGE_KEYS_BROADCAST_ROWS", 0)
+    assert sorted(map(tuple, jobs.filing_statements(spark, where).collect()), key=repr) == sorted(
+        map(tuple, statements), key=repr)
