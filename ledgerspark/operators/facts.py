@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions import AMOUNT
 
+# Most filings of one form joined to the facts by broadcast: about 60 MB of (cik, accession).
+FILINGS_BROADCAST_ROWS = 1_000_000
+
 DEDUP_COLUMNS = ["cik", "concept", "unit", "unit_pos", "item_pos", "period_start", "period_end",
                  "value", "accession", "form"]
 
@@ -34,13 +37,18 @@ def dedup_facts(flat: DataFrame) -> DataFrame:
 def facts_in_filings(facts: DataFrame, filings: DataFrame, form: str) -> DataFrame:
     """Facts filed in one of the company's ``form`` filings and ending on one of their report dates.
 
-    The two tests are independent, so prior-period comparatives pass.
+    The two tests are independent, so prior-period comparatives pass. The
+    filing lists are broadcast when counted at no more than
+    FILINGS_BROADCAST_ROWS, which keeps the facts from being shuffled for
+    either test; above that both sides are shuffled on the join keys.
     """
     of_form = filings.filter(F.col("form") == form)
     accessions = of_form.select("cik", "accession").distinct()
     dates = of_form.select("cik", F.col("report_date").alias("period_end")).filter(
         F.col("period_end").isNotNull()
     ).distinct()
+    if accessions.count() <= FILINGS_BROADCAST_ROWS:
+        accessions, dates = F.broadcast(accessions), F.broadcast(dates)
     return facts.join(accessions, ["cik", "accession"], "left_semi").join(
         dates, ["cik", "period_end"], "left_semi"
     )

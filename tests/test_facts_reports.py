@@ -155,3 +155,16 @@ def test_no_python_outside_page_parse(spark, data_root):
 
     plan = jobs.annual_facts(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_facts_are_the_same_without_the_filing_broadcast(spark, data_root, monkeypatch):
+    from ledgerspark.plans import jobs
+
+    where = str(data_root / "odd")
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    broadcast = [rows(jobs.annual_facts(spark, where)), rows(jobs.quarterly_facts(spark, where))]
+    monkeypatch.setattr(facts, "FILINGS_BROADCAST_ROWS", 0)
+    assert [rows(jobs.annual_facts(spark, where)), rows(jobs.quarterly_facts(spark, where))] == broadcast
