@@ -168,3 +168,21 @@ def test_facts_are_the_same_without_the_filing_broadcast(spark, data_root, monke
     broadcast = [rows(jobs.annual_facts(spark, where)), rows(jobs.quarterly_facts(spark, where))]
     monkeypatch.setattr(facts, "FILINGS_BROADCAST_ROWS", 0)
     assert [rows(jobs.annual_facts(spark, where)), rows(jobs.quarterly_facts(spark, where))] == broadcast
+
+
+def test_wide_facts_hold_every_long_value(spark, data_root):
+    from ledgerspark.plans import jobs
+
+    where = str(data_root / "odd")
+    long = jobs.annual_facts(spark, where).collect()
+    wide = jobs.annual_facts_wide(spark, where)
+    dates = sorted({r.period_end for r in long if r.period_end is not None})
+    assert wide.columns == ["cik", "concept", "label"] + [d.isoformat() for d in dates]
+    cells = {}
+    for r in wide.collect():
+        for d in dates:
+            if r[d.isoformat()] is not None:
+                cells[(r.cik, r.concept, r.label, d)] = r[d.isoformat()]
+    assert cells == {(r.cik, r.concept, r.label, r.period_end): r.value
+                     for r in long if r.period_end is not None and r.value is not None}
+    assert wide.count() == len({(r.cik, r.concept, r.label) for r in long})
