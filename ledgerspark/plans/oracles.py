@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""DuckDB SQL stating what some jobs return, used to test them.
 
 Each ``sql/NAME.sql`` file computes the result of the job of that name over
 the landed tables registered as views under their own names. Files whose

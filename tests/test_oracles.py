@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows the SQL computes over the same tables."""
+"""Each job with DuckDB SQL returns exactly the rows the SQL computes over the same tables."""
 
 from __future__ import annotations
 
