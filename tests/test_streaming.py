@@ -44,3 +44,19 @@ def test_replayed_batch_adds_nothing(spark):
     append_new_page_cells(batch, cells_dir)
     assert rows(spark.read.schema(CELL_DDL).parquet(cells_dir)) == once
     assert len(once) == 3
+
+
+def test_intake_of_the_landed_pages_equals_the_batch_cell_table(spark, data_root):
+    from ledgerspark.plans import jobs
+
+    where = str(data_root / "odd")
+    landing, cells_dir, checkpoint = run_dir(spark, "landing"), run_dir(spark, "cells"), run_dir(spark, "intake")
+    landed = spark.read.parquet(f"{where}/report_pages.parquet").select("cik", "accession", "file_name", "content")
+    landed.write.mode("append").parquet(landing)
+    start_page_intake(spark, landing, cells_dir, checkpoint).awaitTermination(300)
+    landed.write.mode("append").parquet(landing)
+    start_page_intake(spark, landing, cells_dir, checkpoint).awaitTermination(300)
+    public = ["cik", "accession", "file_name", "table_pos", "row_pos", "cell_pos", "tag", "classes", "text",
+              "div_text", "onclick"]
+    got = sorted(map(tuple, spark.read.schema(CELL_DDL).parquet(cells_dir).select(*public).collect()), key=repr)
+    assert got == sorted(map(tuple, jobs.page_cells(spark, where).select(*public).collect()), key=repr)
