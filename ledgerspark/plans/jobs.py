@@ -225,7 +225,7 @@ def compact_report_pages(spark: SparkSession, data_dir: str, store_path: str | N
 def attach_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed page body of each resolved statement and note file."""
     data = FilingData(spark, data_dir)
-    resolved = data.resolved_statements.unionByName(data.resolved_disclosures)
+    resolved = materialize(spark, data.resolved_statements.unionByName(data.resolved_disclosures), "resolved-files")
     pages = pages_src.select_pages(spark, data.tables.report_pages, resolved, spread=False)
     return reports.attach_pages(resolved, pages)
 
@@ -270,9 +270,9 @@ def statement_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _note_cells(data: FilingData, statement: str) -> DataFrame:
     keys = data.filings.select("cik", "accession").distinct()
-    resolved = data.resolved_disclosures.filter(F.col("statement") == statement).join(
+    resolved = materialize(data.spark, data.resolved_disclosures.filter(F.col("statement") == statement).join(
         keys, ["cik", "accession"], "left_semi"
-    )
+    ), "note-files")
     cells = pages_src.page_cells(pages_src.select_pages(data.spark, data.tables.report_pages, resolved))
     return cells.join(resolved.select(*PAGE), PAGE)
 
