@@ -51,8 +51,14 @@ def select_pages(spark: SparkSession, report_pages: DataFrame, keys: DataFrame,
 
 
 def compact_report_pages(spark: SparkSession, report_pages: DataFrame, store_path: str) -> DataFrame:
-    """Write the landed pages as one compacted table at ``store_path`` and return it."""
-    pages = distinct_pages(report_pages).repartition("cik", "accession").sortWithinPartitions(*PAGE_KEY)
+    """Write the landed pages as one compacted table at ``store_path`` and return it.
+
+    The deduplication's own shuffle by page key decides the files, which
+    adaptive execution sizes by bytes; within a file pages are sorted by
+    company, filing and file name, so row-group statistics prune scans by
+    company. Only that one shuffle moves the HTML.
+    """
+    pages = distinct_pages(report_pages).sortWithinPartitions(*PAGE_KEY)
     pages.write.mode("overwrite").parquet(store_path)
     return spark.read.schema(PAGE_DDL).parquet(store_path)
 
