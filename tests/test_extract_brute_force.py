@@ -38,8 +38,12 @@ def concept_of(onclick):
     return onclick.split("defref_")[-1].split("',")[0]
 
 
-def extract_page(content):
-    """(reason, rows) of one page; rows are (row_pos, col_pos, concept, period_end, value, scale)."""
+def extract_page(content, dedup="vector"):
+    """(reason, rows) of one page; rows are (row_pos, col_pos, concept, period_end, value, scale).
+
+    ``dedup`` drops lines repeating an earlier line's values ('vector'), its
+    concept and values ('concept'), or nothing (None).
+    """
     cells = [dict(zip(NAMES, c)) for c in parse_cells(content)]
     by_row = {}
     for c in cells:
@@ -92,11 +96,12 @@ def extract_page(content):
     rows_with_cells = sorted({r for r, _ in values})
     vectors, kept = set(), []
     for r in rows_with_cells:
+        concept = concept_of(lines[r][2])
         vector = tuple(amounts.get((r, col)) for col in range(len(dates)))
-        if vector in vectors:
+        seen = (concept, vector) if dedup == "concept" else vector
+        if dedup and seen in vectors:
             continue
-        vectors.add(vector)
-        concept = concept_of(lines[r][2])
+        vectors.add(seen)
         kept += [(r, col, concept, dates[col], amounts.get((r, col)), scale) for col in range(len(dates))]
     return None, kept
 
@@ -140,3 +145,40 @@ def test_large_key_sets_select_the_same_pages(spark, data_root, monkeypatch):
     monkeypatch.setattr(pages_src, "PAGE_KEYS_BROADCAST_ROWS", 0)
     assert sorted(map(tuple, jobs.filing_statements(spark, where).collect()), key=repr) == sorted(
         map(tuple, statements), key=repr)
+
+
+def expected_statements(spark, where, dedup="vector", only=None):
+    filings = {(r.cik, r.accession): r.form for r in jobs.filings_by_form(spark, where).collect()}
+    located = {(r.cik, r.accession, r.statement): r.file_name for r in jobs.resolve_statement(spark, where).collect()}
+    pages = {(r.cik, r.accession, r.file_name): r.content
+             for r in spark.read.parquet(f"{where}/report_pages.parquet").collect()}
+    out = set()
+    for (cik, accession), form in filings.items():
+        if only is not None and (cik, accession) not in only:
+            continue
+        for statement in STATEMENTS:
+            key = (cik, accession, located.get((cik, accession, statement)))
+            if key in pages:
+                _, rows = extract_page(pages[key], dedup)
+                out |= {(cik, accession, form, statement) + row for row in rows}
+    return out
+
+
+def test_alignment_dedup_variants_and_latest_statements(spark, data_root):
+    where = str(data_root / "odd")
+    columns = ["cik", "accession", "statement", "row_pos", "col_pos", "concept", "period_end", "value", "scale"]
+
+    def without_form(rows):
+        return {r[:2] + r[3:] for r in rows}
+
+    assert {tuple(r) for r in jobs.align_periods(spark, where).select(*columns).collect()} == without_form(
+        expected_statements(spark, where, dedup=None))
+    assert {tuple(r) for r in jobs.dedup_statement_rows_by_concept(spark, where).select(*columns).collect()} == (
+        without_form(expected_statements(spark, where, dedup="concept")))
+    assert {tuple(r) for r in jobs.dedup_statement_rows(spark, where).select(*columns).collect()} == without_form(
+        expected_statements(spark, where))
+    latest = {(r.cik, r.accession) for r in jobs.latest_filing(spark, where).collect()}
+    got = {tuple(r) for r in jobs.latest_statements(spark, where).select(
+        "cik", "accession", "form", "statement", "row_pos", "col_pos", "concept", "period_end", "value", "scale"
+    ).collect()}
+    assert got == expected_statements(spark, where, only=latest)
