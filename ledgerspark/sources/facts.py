@@ -31,9 +31,10 @@ def flatten_facts(xbrl_facts: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
 
 def concept_labels(xbrl_facts: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
     """One label per company and concept; the source gives it once per concept, null stays null."""
+    # Grouped on the padded CIK, so the result is already hashed by the
+    # (cik, concept) key that joins it to the facts.
     return (
         xbrl_facts.filter(F.col("taxonomy") == taxonomy)
-        .groupBy("cik", "concept")
+        .groupBy(cik_string("cik").alias("cik"), "concept")
         .agg(F.max("label").alias("label"))
-        .select(cik_string("cik").alias("cik"), "concept", "label")
     )
