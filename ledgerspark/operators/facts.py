@@ -47,7 +47,8 @@ def facts_in_filings(facts: DataFrame, filings: DataFrame, form: str) -> DataFra
     dates = of_form.select("cik", F.col("report_date").alias("period_end")).filter(
         F.col("period_end").isNotNull()
     ).distinct()
-    if accessions.count() <= FILINGS_BROADCAST_ROWS:
+    # The row count of the form's filings bounds both lists and needs no shuffle.
+    if of_form.count() <= FILINGS_BROADCAST_ROWS:
         accessions, dates = F.broadcast(accessions), F.broadcast(dates)
     return facts.join(accessions, ["cik", "accession"], "left_semi").join(
         dates, ["cik", "period_end"], "left_semi"

@@ -42,9 +42,12 @@ def select_pages(spark: SparkSession, report_pages: DataFrame, keys: DataFrame,
     """
     from ledgerspark.session import parse_parallelism
 
-    keys = keys.select(*PAGE_KEY).distinct()
+    keys = keys.select(*PAGE_KEY)
+    # The row count bounds the distinct keys and needs no shuffle.
+    small = keys.count() <= PAGE_KEYS_BROADCAST_ROWS
+    keys = keys.distinct()
     pages = report_pages.select(*PAGE_KEY, "content")
-    if keys.count() <= PAGE_KEYS_BROADCAST_ROWS:
+    if small:
         chosen = pages.join(F.broadcast(keys), PAGE_KEY, "left_semi")
         return distinct_pages(chosen, parse_parallelism(spark, report_pages) if spread else None)
     return distinct_pages(pages).join(keys, PAGE_KEY, "left_semi")
