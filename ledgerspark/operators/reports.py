@@ -14,12 +14,11 @@ ALIAS_BROADCAST_ROWS = 10_000
 
 
 def _aliases(aliases: DataFrame, statements) -> DataFrame:
-    chosen = aliases.filter(F.col("statement").isin(list(statements))).select(
-        "statement", "priority", "title"
-    ).distinct()
-    if chosen.count() <= ALIAS_BROADCAST_ROWS:
-        return F.broadcast(chosen)
-    return chosen
+    chosen = aliases.filter(F.col("statement").isin(list(statements))).select("statement", "priority", "title")
+    # The row count bounds the distinct aliases and needs no shuffle.
+    small = chosen.count() <= ALIAS_BROADCAST_ROWS
+    chosen = chosen.distinct()
+    return F.broadcast(chosen) if small else chosen
 
 
 def statement_reports(index: DataFrame) -> DataFrame:
