@@ -22,7 +22,7 @@ from ledgerspark.llm.rows import small
 EXCERPTS = 128
 """Texts that a language's dictionary takes an excerpt from, at most."""
 EXCERPT_CHARS = 1_000
-LEVEL = 3
+LEVEL = 6
 MIN_MARGIN = 0.01
 """Least saving of the best language over the second, as a share of the second's size, to accept it."""
 UNKNOWN = "und"
@@ -68,8 +68,8 @@ def _closest(dictionaries: dict[str, bytes]):
         for column in columns:
             closest, scores, margins = [], [], []
             for text in column:
-                body = letters(text.as_py() or "")
-                if not body or not names:
+                body = b" " + letters(text.as_py() or "") + b" "
+                if not body.strip() or not names:
                     closest.append(UNKNOWN), scores.append(0.0), margins.append(0.0)
                     continue
                 sizes = np.array([len(encoder.compress(body)) for encoder in encoders], float)

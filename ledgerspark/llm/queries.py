@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.additive_model import fit_quality, score_with, text_features
 from ledgerspark.llm.language_id import accepted, identify_language, learn_dictionaries
+from ledgerspark.llm.language_model import score_texts
 from ledgerspark.llm.line_dedup import dedup_lines
 from ledgerspark.llm.mixing import mix_sources, word_count
 from ledgerspark.llm.near_duplicates import group_near_duplicates
 from ledgerspark.llm.packing import pack_documents
 from ledgerspark.llm.quality_rules import apply_rules, measure_documents
 from ledgerspark.llm.sharding import shard_rows
+from ledgerspark.llm.winnowing import compare_successors
 from ledgerspark.session import materialize
 
 
@@ -28,6 +30,18 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by a model of four folds in five."""
+    table = documents(spark, data_dir, "doc_id", "text").withColumn("held_out", fold("doc_id", 5) == 1)
+    narrow = table.select("doc_id", "held_out", "text")
+    return score_texts(spark, narrow, table.where(~F.col("held_out"))).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited text and of the next document."""
+    return compare_successors(spark, documents(spark, data_dir, "doc_id", "text"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled documents of three folds in four."""
     table = documents(spark, data_dir, "doc_id", "text", "lang").withColumn("held_out", fold("doc_id", 4) == 2)
