@@ -140,9 +140,13 @@ def text_features(text: Column) -> Column:
 def fit_quality(labelled: DataFrame, key: str = "doc_id", features: str = "features", label: str = "label",
                 rows: int = TRAINING_ROWS) -> AdditiveModel:
     """Fit on at most ``rows`` rows; rows without a label or features are left out."""
-    sample = labelled.where(F.col(label).isNotNull() & F.col(features).isNotNull()).select(
-        F.xxhash64(F.col(key).cast("string")).alias("draw"), key, F.col(label).cast("double").alias("label"),
-        F.col(features).alias("features")).orderBy("draw", key, "label").limit(rows).toPandas()
+    usable = labelled.where(F.col(label).isNotNull() & F.col(features).isNotNull())
+    # Hashes up to this share hold a little more than the wanted rows, so that few leave each task.
+    share = min(1.0, (1.2 * rows + 100) / max(usable.count(), 1))
+    draw = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 40))
+    sample = usable.select(draw.alias("draw"), key, F.col(label).cast("double").alias("label"),
+                           F.col(features).alias("features")).where(F.col("draw") <= int(share * (1 << 40))
+                                                                    ).orderBy("draw", key, "label").limit(rows).toPandas()
     width = len(sample["features"].iloc[0]) if len(sample) else 0
     return fit(np.array(sample["features"].tolist(), float).reshape(len(sample), width), sample["label"].to_numpy(float))
 
