@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.text_arrays import Texts, span_hashes, text_slices
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 """Pieces whose ids a Python worker remembers; beyond, it starts afresh."""
 
 # Bytes that may begin white space: the ASCII kinds and control characters, and
