@@ -167,7 +167,7 @@ def train_classes(spark: SparkSession, texts: DataFrame, classes: np.ndarray, up
     """Fit the class softmax to all ``texts`` (one string column) by distributed gradient updates."""
     width = int(classes.max()) + 1
     counted = texts.mapInArrow(_class_counts(classes), "second long, first long, class long, n long")
-    summed = counted.groupBy("second", "first", "class").agg(F.sum("n").alias("n"))
+    summed = materialize(spark, counted.groupBy("second", "first", "class").agg(F.sum("n").alias("n")), "class-counts")
     contexts = materialize(spark, summed.groupBy("second", "first").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("class", "n"))), lambda x: x["n"]).alias("counts")),
         "class-contexts")
