@@ -83,6 +83,34 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """The tables that ``materialize`` writes while this is active.
+
+    Results are lazy and go on reading these tables, so only the caller knows
+    when they are done with: write or collect the result, then ``remove``.
+    """
+
+    _active: list[Scratch] = []
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        Scratch._active.append(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        Scratch._active.remove(self)
+
+    def remove(self) -> None:
+        """Delete the tables written while this was active, and nothing else."""
+        sc = self.spark.sparkContext
+        while self.paths:
+            path = sc._jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
@@ -91,5 +119,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     instead of recomputing the whole plan.
     """
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    for scratch in Scratch._active[-1:]:
+        scratch.paths.append(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
