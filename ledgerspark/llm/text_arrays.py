@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 """Text bytes worked on at once; a single longer text is a slice of its own."""
 
 SPACE = np.zeros(256, bool)

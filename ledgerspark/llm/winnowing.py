@@ -25,7 +25,7 @@ GRAM, WINDOW = 16, 32
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACES = 28
-_SLICE_CHARS = 2_000_000
+_SLICE_CHARS = 500_000
 
 
 class Prints(NamedTuple):
