@@ -91,11 +91,28 @@ def _use(counts: np.ndarray, pieces: tuple[tuple[int, int], ...]) -> tuple[np.nd
     return counts, times
 
 
+def least_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A bound that no packing can go below.
+
+    Pieces over half a sequence need one each. For any size k, those over
+    ``capacity - k`` have no room for pieces of k or more, which must fit into
+    the room beside the other large pieces or need sequences of their own.
+    """
+    tokens = counts * np.arange(len(counts))
+    half = capacity // 2
+    large = int(counts[half + 1:].sum())
+    best = max(large, -(-int(tokens.sum()) // capacity))
+    for k in range(1, half + 1):
+        beside = slice(half + 1, capacity - k + 1)
+        room = int(counts[beside].sum()) * capacity - int(tokens[beside].sum())
+        best = max(best, large + max(0, -(-(int(tokens[k:half + 1].sum()) - room) // capacity)))
+    return best
+
+
 def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[Filling]:
     """Sequences for ``counts[n]`` pieces of n tokens each, as few as the search finds."""
     total = int((counts * np.arange(len(counts))).sum())
-    halves = int(counts[capacity // 2 + 1:].sum())
-    fewest = max(-(-total // capacity), halves)
+    fewest = least_sequences(counts, capacity)
     best: list[Filling] | None = None
     best_size = 0
     # Depth first: the first descent takes each best fit and gives the incumbent.
