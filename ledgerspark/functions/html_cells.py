@@ -54,9 +54,10 @@ CELL_DDL = (
 
 
 class _Node:
-    __slots__ = ("children",)
+    __slots__ = ("tag", "children")
 
-    def __init__(self):
+    def __init__(self, tag):
+        self.tag = tag
         self.children = []
 
 
@@ -185,12 +186,12 @@ class CellParser(HTMLParser):
             return
         for cell in self._open_cells():
             if cell.div_stack:
-                node = _Node()
+                node = _Node(tag)
                 cell.div_stack[-1].children.append(node)
                 if tag not in VOID_TAGS:
                     cell.div_stack.append(node)
             elif tag == "div" and not cell.div_done:
-                cell.div_root = _Node()
+                cell.div_root = _Node(tag)
                 cell.div_stack = [cell.div_root]
                 cell.div_done = True
             if tag == "a" and not cell.has_anchor:
@@ -206,7 +207,7 @@ class CellParser(HTMLParser):
             return
         for cell in self._open_cells():
             if cell.div_stack:
-                cell.div_stack[-1].children.append(_Node())
+                cell.div_stack[-1].children.append(_Node(tag))
             if tag == "a" and not cell.has_anchor:
                 cell.has_anchor = True
                 cell.onclick = next((v for k, v in attrs if k == "onclick"), None)
@@ -225,12 +226,20 @@ class CellParser(HTMLParser):
             if self.tables:
                 self._close_cell(self.tables[-1])
             return
+        # An end tag closes the innermost open element of its name with all inside it; one that matches none is ignored.
         for cell in self._open_cells():
-            if cell.div_stack:
-                cell.div_stack.pop()
+            depths = [i for i, node in enumerate(cell.div_stack or ()) if node.tag == tag]
+            if depths:
+                del cell.div_stack[depths[-1]:]
                 if not cell.div_stack:
                     cell.div_stack = None
 
+    def parse_html_declaration(self, i):
+        """A marked section such as <![if ...]> is a comment up to its '>', as browsers take it."""
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_data(self, data):
         for cell in self._open_cells():
             cell.parts.append(data)
@@ -273,46 +282,38 @@ def parse_plain_cells(html: str):
     start, start_end, end, data = (parser.handle_starttag, parser.handle_startendtag,
                                    parser.handle_endtag, parser.handle_data)
     pos = 0
-    try:
-        for m in _PLAIN_TOKEN.finditer(html):
-            if m.start() != pos:
-                return None
-            pos = m.end()
-            text, tag, raw_attrs, self_closing, end_tag = m.groups()
-            if text is not None:
-                data(unescape(text) if "&" in text else text)
-            elif tag is not None:
-                tag = tag.lower()
-                if tag in _RAW_TEXT_TAGS:
-                    return None
-                attrs = []
-                if raw_attrs:
-                    for name, value in _PLAIN_ATTR.findall(raw_attrs):
-                        if value[:1] in ("'", '"'):
-                            value = value[1:-1]
-                        elif not value:
-                            value = None
-                        attrs.append((name.lower(), unescape(value) if value and "&" in value else value))
-                (start_end if self_closing else start)(tag, attrs)
-            else:
-                end(end_tag.lower())
-        if pos != len(html):
+    for m in _PLAIN_TOKEN.finditer(html):
+        if m.start() != pos:
             return None
-        return parser.close_tables()
-    except Exception:
-        # As in parse_cells: a page the handlers cannot read yields the cells found so far.
-        return parser.out
+        pos = m.end()
+        text, tag, raw_attrs, self_closing, end_tag = m.groups()
+        if text is not None:
+            data(unescape(text) if "&" in text else text)
+        elif tag is not None:
+            tag = tag.lower()
+            if tag in _RAW_TEXT_TAGS:
+                return None
+            attrs = []
+            if raw_attrs:
+                for name, value in _PLAIN_ATTR.findall(raw_attrs):
+                    if value[:1] in ("'", '"'):
+                        value = value[1:-1]
+                    elif not value:
+                        value = None
+                    attrs.append((name.lower(), unescape(value) if value and "&" in value else value))
+            (start_end if self_closing else start)(tag, attrs)
+        else:
+            end(end_tag.lower())
+    if pos != len(html):
+        return None
+    return parser.close_tables()
 
 
 def parse_cells_with_html_parser(html: str):
     """Cell tuples of one page through html.parser, for any markup."""
     parser = CellParser()
-    try:
-        parser.feed(html)
-        return parser.finish()
-    except Exception:
-        # A page the parser cannot read yields the cells found so far.
-        return parser.out
+    parser.feed(html)
+    return parser.finish()
 
 
 def parse_cells(html: str):

@@ -101,9 +101,10 @@ def statement_amounts(stmt_cells: DataFrame, units: DataFrame) -> DataFrame:
     """
     digits = digits_and_dots("raw")
     bad = (F.col("cell_class") != "text") & (dot_count(digits) > 1)
-    number = digits.try_cast(AMOUNT)
+    # Three more decimals than the result keeps, so that no digit is lost before scaling to thousands.
+    number = digits.try_cast("decimal(31,9)")
     sign = F.when(F.col("cell_class") == "nump", 1).otherwise(-1)
-    scaled = (number * sign * F.col("multiplier")).try_cast(AMOUNT)
+    scaled = (number * (sign * F.col("multiplier")).cast("decimal(5,0)")).try_cast(AMOUNT)
     return stmt_cells.join(units.select(*PAGE, "multiplier"), PAGE, "left").select(
         *PAGE, "row_pos", "col_pos",
         F.when((F.col("cell_class") == "text") | (digits == "") | bad, None).otherwise(scaled)

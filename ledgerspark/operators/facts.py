@@ -34,6 +34,22 @@ def dedup_facts(flat: DataFrame) -> DataFrame:
     )
 
 
+def report_dates(filings: DataFrame, form: str) -> DataFrame:
+    """The distinct report dates of each company's ``form`` filings, broadcast within the counted bound."""
+    of_form = filings.filter((F.col("form") == form) & F.col("report_date").isNotNull())
+    dates = of_form.select("cik", F.col("report_date").alias("period_end")).distinct()
+    return F.broadcast(dates) if of_form.count() <= FILINGS_BROADCAST_ROWS else dates
+
+
+def dedup_reported_facts(flat: DataFrame, filings: DataFrame, form: str) -> DataFrame:
+    """dedup_facts of the facts that end on a report date of the company's ``form`` filings.
+
+    The date is part of the deduplication key, so testing it first changes no
+    survivor and keeps the other facts out of the shuffle.
+    """
+    return dedup_facts(flat.join(report_dates(filings, form), ["cik", "period_end"], "left_semi"))
+
+
 def facts_in_filings(facts: DataFrame, filings: DataFrame, form: str) -> DataFrame:
     """Facts filed in one of the company's ``form`` filings and ending on one of their report dates.
 
@@ -87,7 +103,7 @@ def annual_facts(flat: DataFrame, filings: DataFrame, labels: DataFrame,
     values first listed under another form are kept.
     """
     if dedup_first:
-        kept = facts_in_filings(dedup_facts(flat), filings, "10-K")
+        kept = facts_in_filings(dedup_reported_facts(flat, filings, "10-K"), filings, "10-K")
     else:
         kept = dedup_facts(facts_in_filings(flat, filings, "10-K"))
     if resolve == "mean":
@@ -104,20 +120,25 @@ def quarterly_facts(flat: DataFrame, filings: DataFrame, labels: DataFrame) -> D
 
     Three-month and year-to-date values compete; period_start tells them apart.
     """
-    kept = facts_in_filings(dedup_facts(flat), filings, "10-Q")
+    kept = facts_in_filings(dedup_reported_facts(flat, filings, "10-Q"), filings, "10-Q")
     last = last_fact_per_period(kept)
     return label_facts(last, labels).select(
         "cik", "concept", "label", "period_start", "period_end", "value"
     )
 
 
-def pivot_by_date(long: DataFrame, dates, keys=("cik", "concept", "label"),
+def pivot_by_date(long: DataFrame, dates=None, keys=("cik", "concept", "label"),
                   date_col: str = "period_end", value_col: str = "value") -> DataFrame:
     """Long rows to one row per key and one column per date of the caller's list.
 
-    Columns are named yyyy-MM-dd. The explicit list keeps the width bounded
-    and saves Spark a pass to find distinct dates.
+    Columns are named yyyy-MM-dd. Without a list each row has one column,
+    ``values``, a map from date to value, which holds any number of dates and
+    needs no pass to find them.
     """
+    if dates is None:
+        single = long.groupBy(*keys, date_col).agg(F.first(value_col).alias("v"))
+        entries = F.collect_list(F.when(F.col(date_col).isNotNull(), F.struct(date_col, "v")))
+        return single.groupBy(*keys).agg(F.map_from_entries(F.array_sort(entries)).alias("values"))
     dates = sorted(dates)
     values = [d.isoformat() if hasattr(d, "isoformat") else str(d) for d in dates]
     return (

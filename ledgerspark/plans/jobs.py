@@ -159,32 +159,16 @@ def quarterly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_ops.quarterly_facts(data.flat_facts, data.filings, data.labels)
 
 
-def _dates_of(df: DataFrame) -> list:
-    """Every distinct period_end, the default column list of a wide export.
-
-    Bounded by the session's ``spark.sql.pivotMaxValues``, the same bound
-    Spark puts on a pivot without values; beyond it the caller must name the
-    dates, since a wider table is not a useful export.
-    """
-    spark = df.sparkSession
-    bound = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    dates = df.select("period_end").filter(F.col("period_end").isNotNull()).distinct().limit(bound + 1)
-    found = [r[0] for r in dates.collect()]
-    if len(found) > bound:
-        raise ValueError(f"more than {bound} dates (spark.sql.pivotMaxValues); pass the dates to pivot on")
-    return found
-
-
 def annual_facts_wide(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
-    """annual_facts with one column per fiscal-year-end date (by default every date present)."""
+    """annual_facts with one column per fiscal-year-end date given, else a date-to-value map."""
     long = annual_facts(spark, data_dir)
-    return fact_ops.pivot_by_date(long, dates if dates is not None else _dates_of(long))
+    return fact_ops.pivot_by_date(long, dates)
 
 
 def quarterly_facts_wide(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
-    """quarterly_facts with one column per quarter-end date (by default every date present)."""
+    """quarterly_facts with one column per quarter-end date given, else a date-to-value map."""
     long = quarterly_facts(spark, data_dir)
-    return fact_ops.pivot_by_date(long, dates if dates is not None else _dates_of(long))
+    return fact_ops.pivot_by_date(long, dates)
 
 
 # -- reports and pages --------------------------------------------------------
@@ -297,19 +281,28 @@ def statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return FilingData(spark, data_dir).extraction().rejects
 
 
+def _attached_extraction(spark: SparkSession, data_dir: str):
+    """The extraction of every located statement page, amended filings included."""
+    data = FilingData(spark, data_dir)
+    kinds = {field.name: field.dataType for field in data.filings.schema}
+    located = data.resolved_statements.select("cik", "accession").distinct()
+    return data.extraction(located.withColumns(
+        {name: F.lit(None).cast(kinds[name]) for name in ("filing_pos", "form", "report_date")}))
+
+
 def align_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's values paired with its page's dates, for passing statements."""
-    return FilingData(spark, data_dir).extraction().aligned
+    return _attached_extraction(spark, data_dir).aligned
 
 
 def dedup_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines whose value vector does not repeat an earlier line's."""
-    return FilingData(spark, data_dir).extraction().deduplicated()
+    return _attached_extraction(spark, data_dir).deduplicated()
 
 
 def dedup_statement_rows_by_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines, dropping only repeats of an earlier line with the same concept."""
-    return FilingData(spark, data_dir).extraction().deduplicated(by_concept=True)
+    return _attached_extraction(spark, data_dir).deduplicated(by_concept=True)
 
 
 def filing_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,10 +417,10 @@ def statement_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_statement(spark: SparkSession, data_dir: str, dates=None) -> DataFrame:
-    """Statement histories as concept-by-date rows (by default over every date present)."""
+    """Statement histories as concept-by-date rows: a column per date given, else a date-to-value map."""
     history = _written_history(FilingData(spark, data_dir))
     keys = ("cik", "form", "statement", "concept", "label", "line_no")
-    return fact_ops.pivot_by_date(history, dates if dates is not None else _dates_of(history), keys=keys)
+    return fact_ops.pivot_by_date(history, dates, keys=keys)
 
 
 def find_line_item(spark: SparkSession, data_dir: str, keyword: str = "Revenue", token: int = 0,

@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = (
-    "MyReports STRUCT<Report: ARRAY<STRUCT<HtmlFileName: STRING, XmlFileName: STRING, "
-    "LongName: STRING, ShortName: STRING>>>"
-)
+REPORT_SCHEMA = "HtmlFileName STRING, XmlFileName STRING, LongName STRING, ShortName STRING"
+
+REPORT_ELEMENT = r"(?s)<Report(?:\s[^>]*)?(?:/>|>.*?</Report\s*>)"
 
 
 def report_index(filing_summaries: DataFrame) -> DataFrame:
-    """Every Report of each filing summary, in document order (report_pos from 0).
+    """Every Report at any depth of each filing summary, in document order (report_pos from 0).
 
     Repeated summaries of one filing count once. title is the lower-cased
     ShortName with surrounding white space kept; file_name is HtmlFileName
     when present (even empty), else XmlFileName, else ''.
     """
     summaries = filing_summaries.dropDuplicates(["cik", "accession"])
-    parsed = summaries.select(
+    elements = summaries.select(
         "cik", "accession",
-        F.from_xml("summary_xml", SUMMARY_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("x"),
+        F.posexplode(F.regexp_extract_all("summary_xml", F.lit(REPORT_ELEMENT), F.lit(0))).alias("report_pos", "element"),
     )
-    reports = parsed.select(
-        "cik", "accession", F.posexplode("x.MyReports.Report").alias("report_pos", "r")
+    reports = elements.select(
+        "cik", "accession", "report_pos",
+        F.from_xml("element", REPORT_SCHEMA, {"ignoreSurroundingSpaces": "false"}).alias("r"),
     )
     return reports.select(
         "cik", "accession",

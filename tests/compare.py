@@ -14,7 +14,7 @@ def norm(v):
         return v
     if isinstance(v, (decimal.Decimal, float)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 4)
+        return None if math.isnan(f) else round(f, 6)
     if isinstance(v, int):
         return v
     if isinstance(v, (dt.datetime, dt.date)):

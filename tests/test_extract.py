@@ -195,3 +195,12 @@ def test_parser_entities_classes_and_anchor():
     assert first[6] == ["pl", "custom"] and first[7] == "A&B\xa0"
     assert first[10] is None and first[11] is True
     assert second[10] == "go()"
+
+
+def test_amounts_keep_every_digit_until_scaled(spark):
+    cells = spark.createDataFrame([("1", "2", "R2.htm", 0, 0, "num", "1.2345678"), ("1", "2", "R2.htm", 1, 0, "nump", "1.2345678")],
+                                  "cik string, accession string, file_name string, row_pos int, col_pos int, "
+                                  "cell_class string, raw string")
+    units = spark.createDataFrame([("1", "2", "R2.htm", 1000)], "cik string, accession string, file_name string, multiplier int")
+    rows = extract.statement_amounts(cells, units).orderBy("row_pos").collect()
+    assert [str(r.value) for r in rows] == ["-1234.567800", "1234.567800"]

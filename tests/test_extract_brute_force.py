@@ -147,8 +147,11 @@ def test_large_key_sets_select_the_same_pages(spark, data_root, monkeypatch):
         map(tuple, statements), key=repr)
 
 
-def expected_statements(spark, where, dedup="vector", only=None):
+def expected_statements(spark, where, dedup="vector", only=None, attached=False):
+    """Rows of 10-K and 10-Q filings, or of every filing with an attached page."""
     filings = {(r.cik, r.accession): r.form for r in jobs.filings_by_form(spark, where).collect()}
+    if attached:
+        filings = {(r.cik, r.accession): None for r in jobs.attach_pages(spark, where).select("cik", "accession").collect()}
     located = {(r.cik, r.accession, r.statement): r.file_name for r in jobs.resolve_statement(spark, where).collect()}
     pages = {(r.cik, r.accession, r.file_name): r.content
              for r in spark.read.parquet(f"{where}/report_pages.parquet").collect()}
@@ -172,11 +175,11 @@ def test_alignment_dedup_variants_and_latest_statements(spark, data_root):
         return {r[:2] + r[3:] for r in rows}
 
     assert {tuple(r) for r in jobs.align_periods(spark, where).select(*columns).collect()} == without_form(
-        expected_statements(spark, where, dedup=None))
+        expected_statements(spark, where, dedup=None, attached=True))
     assert {tuple(r) for r in jobs.dedup_statement_rows_by_concept(spark, where).select(*columns).collect()} == (
-        without_form(expected_statements(spark, where, dedup="concept")))
+        without_form(expected_statements(spark, where, dedup="concept", attached=True)))
     assert {tuple(r) for r in jobs.dedup_statement_rows(spark, where).select(*columns).collect()} == without_form(
-        expected_statements(spark, where))
+        expected_statements(spark, where, attached=True))
     latest = {(r.cik, r.accession) for r in jobs.latest_filing(spark, where).collect()}
     got = {tuple(r) for r in jobs.latest_statements(spark, where).select(
         "cik", "accession", "form", "statement", "row_pos", "col_pos", "concept", "period_end", "value", "scale"

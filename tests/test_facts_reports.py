@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from ledgerspark.operators import facts, filings, reports
 from ledgerspark.sources import directory, summaries
 
@@ -170,19 +172,30 @@ def test_facts_are_the_same_without_the_filing_broadcast(spark, data_root, monke
     assert [rows(jobs.annual_facts(spark, where)), rows(jobs.quarterly_facts(spark, where))] == broadcast
 
 
-def test_wide_facts_hold_every_long_value(spark, data_root):
+@pytest.mark.parametrize("name", ["annual_facts", "quarterly_facts"])
+def test_wide_facts_hold_every_long_value(spark, data_root, name):
     from ledgerspark.plans import jobs
 
     where = str(data_root / "odd")
-    long = jobs.annual_facts(spark, where).collect()
-    wide = jobs.annual_facts_wide(spark, where)
-    dates = sorted({r.period_end for r in long if r.period_end is not None})
+    long = getattr(jobs, name)(spark, where).collect()
+    expected = {(r.cik, r.concept, r.label, r.period_end): r.value for r in long if r.value is not None}
+    mapped = getattr(jobs, f"{name}_wide")(spark, where).collect()
+    assert {(r.cik, r.concept, r.label, d): v for r in mapped for d, v in r["values"].items() if v is not None} == expected
+    dates = sorted({r.period_end for r in long})[-3:]
+    wide = getattr(jobs, f"{name}_wide")(spark, where, dates)
     assert wide.columns == ["cik", "concept", "label"] + [d.isoformat() for d in dates]
-    cells = {}
-    for r in wide.collect():
-        for d in dates:
-            if r[d.isoformat()] is not None:
-                cells[(r.cik, r.concept, r.label, d)] = r[d.isoformat()]
-    assert cells == {(r.cik, r.concept, r.label, r.period_end): r.value
-                     for r in long if r.period_end is not None and r.value is not None}
-    assert wide.count() == len({(r.cik, r.concept, r.label) for r in long})
+    assert {(r.cik, r.concept, r.label, d): r[d.isoformat()] for r in wide.collect() for d in dates
+            if r[d.isoformat()] is not None} == {k: v for k, v in expected.items() if k[3] in dates}
+    assert len(mapped) == len({(r.cik, r.concept, r.label) for r in long})
+
+
+def test_reports_are_listed_at_any_depth(spark):
+    from ledgerspark.sources.summaries import report_index
+
+    # A made-up summary with a report inside, beside and below MyReports.
+    xml = ("<FilingSummary><Report><ShortName>A &amp; B </ShortName></Report><MyReports><Report instance='x'>"
+           "<HtmlFileName>R2.htm</HtmlFileName><ShortName>Two</ShortName></Report><Group><Report><XmlFileName>R3.xml"
+           "</XmlFileName></Report></Group></MyReports><ReportFormat>n</ReportFormat></FilingSummary>")
+    rows = report_index(spark.createDataFrame([("1", "2", xml)], "cik string, accession string, summary_xml string"))
+    assert [(r.report_pos, r.title, r.file_name) for r in rows.orderBy("report_pos").collect()] == [
+        (0, "a & b ", ""), (1, "two", "R2.htm"), (2, None, "R3.xml")]

@@ -56,3 +56,17 @@ def test_landed_pages_parse_as_html_parser_does(data_root, folder):
     contents = pq.read_table(data_root / folder / "report_pages.parquet", columns=["content"]).column("content")
     for html in contents.to_pylist():
         assert parse_cells(html) == parse_cells_with_html_parser(html)
+
+
+def test_odd_declarations_lose_no_cells():
+    # Made-up markup with an unknown marked section inside a row.
+    page = "<table><tr><td>a</td><![foo[x]]><td>b</td></tr><tr><td>c</td></tr></table>"
+    assert [cell[7] for cell in parse_cells(page)] == ["a", "b", "c"]
+
+
+def test_end_tags_close_elements_of_their_name():
+    def div_texts(inner):
+        return [cell[8] for cell in parse_cells(f"<table><tr><th>{inner}</th></tr></table>")]
+
+    assert div_texts("<div><p>Dec. 31, 2023</div>x") == ["Dec. 31, 2023"]
+    assert div_texts("<div>Dec. 31,</p> 2023</div>x") == ["Dec. 31, 2023"]
