@@ -9,6 +9,7 @@ dates, units, amounts, rejects and the long statements from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,14 @@ PAGE = ["cik", "accession", "file_name"]
 
 
 class FilingData:
-    """Normalised tables derived from one folder of landed tables."""
+    """Normalised tables derived from one folder of landed tables.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``companies`` lists the company numbers to read; default all.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, companies: Sequence[int] | None = None):
         self.spark = spark
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, companies)
 
     @cached_property
     def filing_index(self) -> DataFrame:
@@ -85,19 +89,20 @@ class FilingData:
     def recent(self) -> DataFrame:
         return filing_ops.recent_filings(self.filings)
 
-    def extraction(self, filings: DataFrame | None = None, written: bool = False) -> "StatementExtraction":
-        """The statement extraction of ``filings`` (default every 10-K and 10-Q filing).
+    def extraction(self, filings: DataFrame | None = None, written: bool = False,
+                   statements: Sequence[str] = reports.STATEMENTS) -> "StatementExtraction":
+        """The extraction of ``statements`` from ``filings`` (default every 10-K and 10-Q filing).
 
         ``written`` says ``filings`` is already a written table, so it is not written again.
         """
-        return StatementExtraction(self, self.filings if filings is None else filings, written=written)
+        return StatementExtraction(self, self.filings if filings is None else filings, statements, written)
 
     @cached_property
     def requested_companies(self) -> DataFrame:
         """Distinct CIKs of the requests whose ticker resolves."""
         return self.resolved_requests.filter(F.col("cik").isNotNull()).select("cik").distinct()
 
-    def history_parts(self, companies: DataFrame | None = None):
+    def history_parts(self, companies: DataFrame | None = None, statements: Sequence[str] = reports.STATEMENTS):
         """Extraction, stitched rows and history of the recent filings of every series.
 
         ``companies`` (a cik column) limits the work to those companies: only
@@ -109,7 +114,7 @@ class FilingData:
         if companies is not None:
             filings = filings.join(companies.select("cik").distinct(), "cik", "left_semi")
         recent = materialize(self.spark, filing_ops.recent_filings(filings), "recent-filings")
-        ex = self.extraction(recent, written=True)
+        ex = self.extraction(recent, written=True, statements=statements)
         consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
         stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
         return ex, stitched, hist.statement_history(stitched, self.labels)
@@ -128,10 +133,12 @@ class StatementExtraction:
         listed = filings.select("cik", "filing_pos", "accession", "form", "report_date")
         self.filings = listed if written else materialize(self.spark, listed, "extraction-filings")
         self.statements = statements
+        # Only the summaries of these filings are parsed.
         keys = self.filings.select("cik", "accession").distinct()
-        self.resolved = materialize(self.spark, data.resolved_statements.filter(
-            F.col("statement").isin(list(statements))
-        ).join(keys, ["cik", "accession"], "left_semi"), "resolved-statements")
+        listed_reports = summaries_src.report_index(
+            data.tables.filing_summaries.join(keys, ["cik", "accession"], "left_semi"))
+        self.resolved = materialize(self.spark, reports.resolve_statement(
+            reports.statement_reports(listed_reports), data.tables.statement_aliases, statements), "resolved-statements")
         self.pages = pages_src.select_pages(self.spark, data.tables.report_pages, self.resolved)
 
     @cached_property

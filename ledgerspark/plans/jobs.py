@@ -7,14 +7,17 @@ a new folder under the session's shared checkpoint folder on each call.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import extract, facts as fact_ops, filings as filing_ops
+from ledgerspark.operators import extract, fact_series, facts as fact_ops, filings as filing_ops
 from ledgerspark.operators import history as hist, reports, store
 from ledgerspark.plans.filing_data import PAGE, FilingData
 from ledgerspark.session import materialize, run_dir
 from ledgerspark.sources import directory as directory_src
+from ledgerspark.sources import facts as facts_src
 from ledgerspark.sources import pages as pages_src
 from ledgerspark.sources import statement_csv
 from ledgerspark.sources import submissions as subs_src
@@ -135,9 +138,12 @@ def label_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_ops.label_facts(means, data.labels).select("cik", "concept", "label", "period_end", "value")
 
 
-def annual_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled us-gaap values per company, concept and fiscal-year end, from 10-K filings."""
-    data = FilingData(spark, data_dir)
+def annual_facts(spark: SparkSession, data_dir: str, companies: Sequence[int] | None = None) -> DataFrame:
+    """Labelled us-gaap values per company, concept and fiscal-year end, from 10-K filings.
+
+    ``companies`` lists the company numbers wanted; default all.
+    """
+    data = FilingData(spark, data_dir, companies)
     return fact_ops.annual_facts(data.flat_facts, data.filings, data.labels)
 
 
@@ -153,9 +159,12 @@ def annual_facts_form_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_ops.annual_facts(data.flat_facts, data.filings, data.labels, dedup_first=False)
 
 
-def quarterly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled us-gaap values per company, concept and quarter end, last value winning."""
-    data = FilingData(spark, data_dir)
+def quarterly_facts(spark: SparkSession, data_dir: str, companies: Sequence[int] | None = None) -> DataFrame:
+    """Labelled us-gaap values per company, concept and quarter end, last value winning.
+
+    ``companies`` lists the company numbers wanted; default all.
+    """
+    data = FilingData(spark, data_dir, companies)
     return fact_ops.quarterly_facts(data.flat_facts, data.filings, data.labels)
 
 
@@ -171,6 +180,43 @@ def quarterly_facts_wide(spark: SparkSession, data_dir: str, dates=None) -> Data
     return fact_ops.pivot_by_date(long, dates)
 
 
+def requested_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """annual_facts or quarterly_facts, by the form asked for, of each request's company."""
+    data = FilingData(spark, data_dir)
+    requests = materialize(spark, data.resolved_requests.filter("cik is not null and form_norm is not null").select(
+        "request_id", "cik", F.col("form_norm").alias("form")), "fact-requests")
+    companies = requests.select("cik").distinct()
+    flat, labels, filings = [table.join(companies, "cik", "left_semi")
+                             for table in (data.flat_facts, data.labels, data.filings)]
+    annual = fact_ops.annual_facts(flat, filings, labels).withColumns(
+        {"form": F.lit("10-K"), "period_start": F.lit(None).cast("date")})
+    quarterly = fact_ops.quarterly_facts(flat, filings, labels).withColumn("form", F.lit("10-Q"))
+    return requests.join(annual.unionByName(quarterly), ["cik", "form"]).select(
+        "request_id", "cik", "form", "concept", "label", "period_start", "period_end", "value")
+
+
+def facts_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current value per concept, unit, calendar frame and company, to compare companies."""
+    return fact_series.facts_frames(facts_src.flatten_facts(
+        FilingData(spark, data_dir).tables.xbrl_facts, keep=("entity_name", "start")))
+
+
+def discrete_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-quarter amounts, with quarters that were only reported cumulatively derived."""
+    return fact_series.discrete_quarters(FilingData(spark, data_dir).flat_facts)
+
+
+def fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each fact has had and when it was known, to find restatements."""
+    return fact_series.fact_versions(FilingData(spark, data_dir).flat_facts)
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts as shares of revenue or total assets, beside the median of the company's industry."""
+    submissions = FilingData(spark, data_dir).tables.submissions
+    return fact_series.peer_comparison(facts_frames(spark, data_dir), submissions)
+
+
 # -- reports and pages --------------------------------------------------------
 
 
@@ -310,6 +356,40 @@ def filing_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return FilingData(spark, data_dir).extraction().filing_statements
 
 
+def requested_statements(spark: SparkSession, data_dir: str, accessions: Mapping[int, str] | None = None,
+                         statements: Sequence[str] = reports.STATEMENTS) -> DataFrame:
+    """The wanted statements of one filing per request; only those filings' pages are parsed.
+
+    ``accessions`` names filings by request_id, dashes or not; such a filing
+    may have any form. Other requests get their company's latest filing of the
+    requested form.
+    """
+    data = FilingData(spark, data_dir)
+    named = spark.createDataFrame([(int(request), accession.replace("-", "")) for request, accession
+                                   in (accessions or {}).items()], "request_id bigint, accession string")
+    requests = data.resolved_requests.filter("cik is not null").select("request_id", "cik", "form_norm").join(
+        named, "request_id", "left")
+    listed = data.filing_index.groupBy("cik", "accession").agg(
+        F.min_by(F.struct("form", "filing_pos", "report_date"), "filing_pos").alias("f")
+    ).select("cik", "accession", "f.*")
+    by_name = requests.filter("accession is not null").join(listed, ["cik", "accession"])
+    latest = filing_ops.latest_filing(data.filings)
+    by_form = requests.filter("accession is null").drop("accession").join(
+        latest, (requests["cik"] == latest["cik"]) & (F.col("form_norm") == latest["form"])).drop(latest["cik"])
+    chosen = materialize(spark, by_name.unionByName(by_form), "requested-filings")
+    filings = chosen.select("cik", "filing_pos", "accession", "form", "report_date").distinct()
+    found = data.extraction(filings, statements=statements).filing_statements
+    return chosen.select("request_id", "cik", "accession").join(found, ["cik", "accession"]).select(
+        "request_id", "cik", "accession", "form", "statement", "row_pos", "col_pos", "concept", "period_end",
+        "value", "scale")
+
+
+def statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount extracted from statement pages, checked against the facts of its filing."""
+    data = FilingData(spark, data_dir)
+    return fact_series.reconcile_statements(data.extraction().filing_statements, data.flat_facts)
+
+
 def latest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three statements of each company's latest 10-K and latest 10-Q."""
     data = FilingData(spark, data_dir)
@@ -374,19 +454,24 @@ HISTORY_COLUMNS = ["cik", "form", "statement", "concept", "label", "line_no", "p
 REJECTS_DDL = "cik string, accession string, statement string, reason string"
 
 
-def _history_run(data: FilingData, companies: DataFrame | None = None) -> str:
-    """Build the history (of ``companies`` only, if given), write it under a new run folder
+INCOME = ("income_statement",)
+
+
+def _history_run(data: FilingData, companies: DataFrame | None = None,
+                 statements: Sequence[str] = reports.STATEMENTS) -> str:
+    """Build the history of ``statements`` (of ``companies`` only, if given), write it under a new run folder
     partitioned by form and statement, with the reject log beside it; return the folder."""
     spark = data.spark
-    ex, _, history = data.history_parts(companies)
+    ex, _, history = data.history_parts(companies, statements)
     root = run_dir(spark, "history")
     ex.rejects.write.parquet(f"{root}/rejects")
     store.write_history(history, f"{root}/history", mode="overwrite")
     return root
 
 
-def _written_history(data: FilingData, companies: DataFrame | None = None) -> DataFrame:
-    root = _history_run(data, companies)
+def _written_history(data: FilingData, companies: DataFrame | None = None,
+                     statements: Sequence[str] = reports.STATEMENTS) -> DataFrame:
+    root = _history_run(data, companies, statements)
     return data.spark.read.schema(store.HISTORY_DDL).parquet(f"{root}/history").select(*HISTORY_COLUMNS)
 
 
@@ -432,7 +517,7 @@ def find_line_item(spark: SparkSession, data_dir: str, keyword: str = "Revenue",
 
 def merge_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly and annual income histories on one date axis, tagged by form."""
-    return hist.merge_frequencies(_written_history(FilingData(spark, data_dir)))
+    return hist.merge_frequencies(_written_history(FilingData(spark, data_dir), statements=INCOME))
 
 
 def _calendar(data: FilingData, history: DataFrame) -> DataFrame:
@@ -445,7 +530,7 @@ def _calendar(data: FilingData, history: DataFrame) -> DataFrame:
 def infer_fiscal_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fiscal quarter-end month-days per company from its income-statement dates."""
     data = FilingData(spark, data_dir)
-    return _calendar(data, _written_history(data))
+    return _calendar(data, _written_history(data, statements=INCOME))
 
 
 # -- stored files and build-if-missing ------------------------------------------
@@ -478,7 +563,7 @@ def store_fiscal_calendar(spark: SparkSession, data_dir: str, store_path: str |
     """Each quarter-mode company's stored calendar, inferring and storing missing ones."""
     data = FilingData(spark, data_dir)
     quarter_mode = data.resolved_requests.filter(F.col("mode") == "quarter")
-    calendar = _calendar(data, _written_history(data, quarter_mode))
+    calendar = _calendar(data, _written_history(data, quarter_mode, INCOME))
     return store.store_fiscal_calendar(spark, data.resolved_requests, data.tables.stored_calendars,
                                        calendar, store_path or run_dir(spark, "calendar-store"))
 

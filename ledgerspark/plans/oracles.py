@@ -10,7 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 _PARTS = {"filings": "_filings.sql", "facts": "_facts.sql", "annual": "_annual.sql", "quarterly": "_quarterly.sql",
-          "reports": "_reports.sql", "statement_reports": "_statement_reports.sql"}
+          "reports": "_reports.sql", "statement_reports": "_statement_reports.sql",
+          "dated_facts": "_dated_facts.sql", "frames": "_frames.sql"}
 
 
 def _text(name: str) -> str:

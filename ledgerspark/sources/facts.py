@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,11 @@ from ledgerspark.functions import AMOUNT, cik_string, parse_iso_date, undashed
 TAXONOMY = "us-gaap"
 
 
-def flatten_facts(xbrl_facts: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
+def flatten_facts(xbrl_facts: DataFrame, taxonomy: str = TAXONOMY, keep: Sequence[str] = ()) -> DataFrame:
     """Typed observations of one taxonomy, with unit and source positions kept.
 
     Other taxonomies (dei, ifrs-full, company prefixes) are dropped; repeated
-    observations are all kept.
+    observations are all kept. ``keep`` names landed columns to add unchanged.
     """
     return xbrl_facts.filter(F.col("taxonomy") == taxonomy).select(
         cik_string("cik").alias("cik"),
@@ -25,7 +27,7 @@ def flatten_facts(xbrl_facts: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
         undashed("accn").alias("accession"),
         "fy", "fp", "form",
         parse_iso_date("filed").alias("filed"),
-        "frame",
+        "frame", *keep,
     )
 
 
