@@ -105,19 +105,22 @@ class FilingData:
     def history_parts(self, companies: DataFrame | None = None, statements: Sequence[str] = reports.STATEMENTS):
         """Extraction, stitched rows and history of the recent filings of every series.
 
-        ``companies`` (a cik column) limits the work to those companies: only
-        their filings are listed and only their pages parsed, and each of
-        their series comes out exactly as in a run over every company, since
-        series, recent filings and labels are all per company.
+        ``companies`` (a cik column, and a form column to limit the forms too)
+        limits the work to those companies: only their filings are listed and
+        only their pages parsed, and each of their series comes out exactly as
+        in a run over every company, since series, recent filings and labels
+        are all per company.
         """
-        filings = self.filings
+        filings, labels = self.filings, self.labels
         if companies is not None:
-            filings = filings.join(companies.select("cik").distinct(), "cik", "left_semi")
+            keys = [name for name in ("cik", "form") if name in companies.columns]
+            filings = filings.join(companies.select(*keys).distinct(), keys, "left_semi")
+            labels = labels.join(companies.select("cik").distinct(), "cik", "left_semi")
         recent = materialize(self.spark, filing_ops.recent_filings(filings), "recent-filings")
         ex = self.extraction(recent, written=True, statements=statements)
         consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
         stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
-        return ex, stitched, hist.statement_history(stitched, self.labels)
+        return ex, stitched, hist.statement_history(stitched, labels)
 
 
 class StatementExtraction:

@@ -21,6 +21,7 @@ from ledgerspark.sources import facts as facts_src
 from ledgerspark.sources import pages as pages_src
 from ledgerspark.sources import statement_csv
 from ledgerspark.sources import submissions as subs_src
+from ledgerspark.streaming.page_intake import page_register, start_page_intake
 
 # -- directory, profiles and filings -----------------------------------------
 
@@ -554,29 +555,45 @@ def write_statement_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_statements(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Build and store histories only for requested series with none stored."""
     data = FilingData(spark, data_dir)
-    history = _written_history(data, data.resolved_requests.filter(F.col("form_norm").isNotNull()))
-    return store.backfill_statements(spark, data.resolved_requests, data.tables.stored_statement_files,
-                                     history, store_path or run_dir(spark, "history-store"))
+    path = store_path or run_dir(spark, "history-store")
+    request = (spark, data.resolved_requests, data.tables.stored_statement_files)
+    history = _written_history(data, store.missing_series(*request, path))
+    return store.backfill_statements(*request, history, path)
 
 
 def store_fiscal_calendar(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Each quarter-mode company's stored calendar, inferring and storing missing ones."""
     data = FilingData(spark, data_dir)
-    quarter_mode = data.resolved_requests.filter(F.col("mode") == "quarter")
-    calendar = _calendar(data, _written_history(data, quarter_mode, INCOME))
-    return store.store_fiscal_calendar(spark, data.resolved_requests, data.tables.stored_calendars,
-                                       calendar, store_path or run_dir(spark, "calendar-store"))
+    path = store_path or run_dir(spark, "calendar-store")
+    request = (spark, data.resolved_requests, data.tables.stored_calendars)
+    history = _written_history(data, store.missing_calendars(*request, path), INCOME)
+    return store.store_fiscal_calendar(*request, _calendar(data, history), path)
 
 
 def income_timeline(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Each request's income history per form with its revenue line; missing series and calendars stored."""
+    """Each request's income history per form with its revenue line; missing series and calendars stored.
+
+    A later run with the same ``store_root`` reads what earlier ones stored
+    there and builds only what is still missing.
+    """
     data = FilingData(spark, data_dir)
     root = store_root or run_dir(spark, "timeline-store")
-    history = _written_history(data, data.requested_companies)
-    stored_rows = statement_csv.read_statement_csv(data.tables.stored_statement_files, data.directory)
-    result = materialize(spark, store.income_timeline(data.resolved_requests, stored_rows, history), "timeline")
-    store.backfill_statements(spark, data.resolved_requests, data.tables.stored_statement_files,
-                              history, f"{root}/history")
-    store.store_fiscal_calendar(spark, data.resolved_requests, data.tables.stored_calendars,
-                                _calendar(data, history), f"{root}/calendars")
-    return result
+    files = data.tables.stored_statement_files
+    needed = store.without_income_file(store.timeline_forms(data.resolved_requests), files)
+    calendars = (spark, data.resolved_requests, data.tables.stored_calendars)
+    both_forms = F.explode(F.array(F.lit("10-K"), F.lit("10-Q"))).alias("form")
+    missing = store.missing_series(spark, needed, files, f"{root}/history").unionByName(
+        store.missing_calendars(*calendars, f"{root}/calendars").select("cik", both_forms))
+    history = _written_history(data, missing)
+    store.backfill_statements(spark, needed, files, history, f"{root}/history")
+    store.store_fiscal_calendar(*calendars, _calendar(data, history), f"{root}/calendars")
+    stored_rows = statement_csv.read_statement_csv(files, data.directory)
+    kept = store.read_if_exists(spark, f"{root}/history", store.HISTORY_DDL)
+    return store.income_timeline(data.resolved_requests, stored_rows, kept)
+
+
+def page_intake(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the landed pages into a stored cell table and return the register of pages."""
+    root = store_dir or run_dir(spark, "page-intake")
+    start_page_intake(spark, f"{data_dir}/report_pages*.parquet", root).awaitTermination()
+    return page_register(spark, root)

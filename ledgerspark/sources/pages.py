@@ -36,9 +36,9 @@ def select_pages(spark: SparkSession, report_pages: DataFrame, keys: DataFrame,
     A key set of at most PAGE_KEYS_BROADCAST_ROWS rows (counted first) is
     broadcast, so only the selected pages are shuffled, once, to collapse
     copies and, with ``spread``, to spread the parse (``parse_parallelism``).
-    A larger key set is joined to the deduplicated page table instead: the
-    deduplication's shuffle by page key also serves the join, so either way
-    the HTML crosses the network once, with copies combined map-side first.
+    A larger key set is joined by a shuffle on the page key, which the
+    deduplication of the selected pages then reuses, so either way the HTML
+    crosses the network once and only wanted pages are deduplicated.
     """
     from ledgerspark.session import parse_parallelism
 
@@ -50,7 +50,7 @@ def select_pages(spark: SparkSession, report_pages: DataFrame, keys: DataFrame,
     if small:
         chosen = pages.join(F.broadcast(keys), PAGE_KEY, "left_semi")
         return distinct_pages(chosen, parse_parallelism(spark, report_pages) if spread else None)
-    return distinct_pages(pages).join(keys, PAGE_KEY, "left_semi")
+    return distinct_pages(pages.join(keys, PAGE_KEY, "left_semi"))
 
 
 def compact_report_pages(spark: SparkSession, report_pages: DataFrame, store_path: str) -> DataFrame:

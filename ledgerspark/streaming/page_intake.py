@@ -1,18 +1,21 @@
 """Incremental intake of newly landed report pages with Structured Streaming.
 
-Pages land as Parquet files of (cik, accession, file_name, content) in a
-landing folder, as a filings archive publishes new filings. The stream reads
-each new file once (the file source tracks them in its checkpoint) and every
-micro-batch parses only pages whose key is not yet in the cell table, then
-appends their cells. A batch replayed after a failure between the append and
-the offset commit therefore adds nothing twice, and a page landed again in a
-later file is not parsed again. The cell table has the layout of
-``sources.pages.page_cells`` and feeds the same extraction rules.
+The stream reads each landed Parquet file of (cik, accession, file_name,
+content) once. A store folder holds its checkpoint and two tables, both
+partitioned by micro-batch:
+
+- ``cells``: the cells of every page, in the layout of ``sources.pages.page_cells``;
+- ``register``: for each page of a batch its landings and the cells it added.
+
+A page is parsed when it first lands. Later landings find it in the register,
+pages without cells too, so no batch reads the cell table. A batch replayed
+after a failure finds what it has written already and adds only the rest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions.html_cells import CELL_DDL
@@ -20,32 +23,59 @@ from ledgerspark.operators.store import read_if_exists
 from ledgerspark.session import parse_parallelism
 from ledgerspark.sources.pages import PAGE_DDL, PAGE_KEY, distinct_pages, page_cells
 
+STORED_CELLS_DDL = f"{CELL_DDL}, batch bigint"
+REGISTER_DDL = "cik string, accession string, file_name string, landings bigint, cells bigint, batch bigint"
+
 
-def append_new_page_cells(batch: DataFrame, cells_dir: str) -> None:
-    """Parse the pages of ``batch`` that the cell table at ``cells_dir`` lacks and append their cells."""
+def take_in_pages(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Add the cells of the pages that ``batch`` lands for the first time, then register its landings."""
     spark = batch.sparkSession
-    stored = read_if_exists(spark, cells_dir, CELL_DDL).select(*PAGE_KEY).distinct()
-    fresh = batch.select(*PAGE_KEY, "content").join(stored, PAGE_KEY, "left_anti")
-    cells = page_cells(distinct_pages(fresh, parse_parallelism(spark)))
-    cells.write.mode("append").parquet(cells_dir)
+    register = read_if_exists(spark, f"{store_dir}/register", REGISTER_DDL)
+    if not register.filter(F.col("batch") == batch_id).isEmpty():
+        return
+
+    def of_batch() -> DataFrame:
+        return read_if_exists(spark, f"{store_dir}/cells", STORED_CELLS_DDL).filter(F.col("batch") == batch_id)
+
+    def append(rows: DataFrame, table: str) -> None:
+        rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch").parquet(
+            f"{store_dir}/{table}")
+
+    if of_batch().isEmpty():
+        fresh = batch.select(*PAGE_KEY, "content").join(register.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        append(page_cells(distinct_pages(fresh, parse_parallelism(spark))), "cells")
+    landings = batch.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("landings"))
+    added = of_batch().groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("cells"))
+    append(landings.join(added, PAGE_KEY, "left").fillna(0, ["cells"]), "register")
+
+
+def page_register(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every page taken in so far, with the number of times it landed and of its cells."""
+    return read_if_exists(spark, f"{store_dir}/register", REGISTER_DDL).groupBy(*PAGE_KEY).agg(
+        F.sum("landings").alias("landings"), F.sum("cells").alias("cells"))
+
+
+def stored_cells(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The cells of every page taken in so far."""
+    return read_if_exists(spark, f"{store_dir}/cells", STORED_CELLS_DDL).drop("batch")
 
 
-def start_page_intake(spark: SparkSession, landing_dir: str, cells_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the stream from ``landing_dir`` into the cell table at ``cells_dir``.
+def start_page_intake(spark: SparkSession, landing: str, store_dir: str, available_now: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream from the folder or file pattern ``landing`` into the tables in ``store_dir``.
 
-    ``checkpoint_dir`` must be a shared folder kept between runs, so a
-    restarted stream resumes after the last committed batch.
-    ``available_now`` processes what has landed and stops; otherwise the
-    stream keeps running and picks up files as they land.
+    ``store_dir`` must be a shared folder kept between runs, so a restarted
+    stream resumes after the last committed batch. ``available_now`` processes
+    what has landed and stops; otherwise the stream keeps running and picks up
+    files as they land.
     """
     reader = spark.readStream.schema(PAGE_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     writer = (
-        reader.parquet(landing_dir).writeStream
-        .foreachBatch(lambda batch, _batch_id: append_new_page_cells(batch, cells_dir))
-        .option("checkpointLocation", checkpoint_dir)
+        reader.parquet(landing).writeStream
+        .foreachBatch(lambda batch, batch_id: take_in_pages(batch, batch_id, store_dir))
+        .option("checkpointLocation", f"{store_dir}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -56,3 +56,12 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_only_wanted_pages_are_deduplicated_whatever_their_number(spark, data_root, monkeypatch):
+    from ledgerspark.sources import pages
+
+    monkeypatch.setattr(pages, "PAGE_KEYS_BROADCAST_ROWS", 0)
+    landed = spark.read.parquet(str(data_root / "sf0.001" / "report_pages.parquet"))
+    plan = pages.select_pages(spark, landed, landed.limit(3))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")

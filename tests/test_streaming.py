@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from ledgerspark.functions.html_cells import CELL_DDL
+from ledgerspark.plans import jobs
 from ledgerspark.session import run_dir
 from ledgerspark.sources.pages import PAGE_DDL, page_cells, parsed_pages
-from ledgerspark.streaming.page_intake import append_new_page_cells, start_page_intake
+from ledgerspark.streaming import page_intake
+from ledgerspark.streaming.page_intake import page_register, start_page_intake, stored_cells, take_in_pages
 
 
 def page(concept: str, value: str) -> str:
@@ -22,41 +24,56 @@ def rows(df):
     return sorted(map(tuple, df.select(*CELL_COLUMNS).collect()), key=repr)
 
 
+def registered(spark, store):
+    return {tuple(r) for r in page_register(spark, store).collect()}
+
+
 def test_intake_parses_each_landed_page_once(spark):
-    landing, cells_dir, checkpoint = run_dir(spark, "landing"), run_dir(spark, "cells"), run_dir(spark, "intake")
+    landing, store = run_dir(spark, "landing"), run_dir(spark, "intake")
     first = [("c1", "a1", "R2.htm", page("Assets", "5")), ("c1", "a1", "R2.htm", page("Assets", "5")),
-             ("c2", "b1", "R4.htm", page("Revenues", "7"))]
-    second = [("c2", "b1", "R4.htm", page("Revenues", "7")), ("c3", "d1", "R2.htm", page("Assets", "9"))]
+             ("c2", "b1", "R4.htm", page("Revenues", "7")), ("c4", "e1", "R2.htm", "no table")]
+    second = [("c2", "b1", "R4.htm", page("Revenues", "7")), ("c3", "d1", "R2.htm", page("Assets", "9")),
+              ("c4", "e1", "R2.htm", "no table")]
     spark.createDataFrame(first, PAGE_DDL).write.mode("append").parquet(landing)
-    start_page_intake(spark, landing, cells_dir, checkpoint).awaitTermination(120)
-    assert spark.read.parquet(cells_dir).select("cik").distinct().count() == 2
+    start_page_intake(spark, landing, store).awaitTermination(120)
+    assert stored_cells(spark, store).select("cik").distinct().count() == 2
     spark.createDataFrame(second, PAGE_DDL).write.mode("append").parquet(landing)
-    start_page_intake(spark, landing, cells_dir, checkpoint).awaitTermination(120)
+    start_page_intake(spark, landing, store).awaitTermination(120)
     expected = page_cells(parsed_pages(spark, spark.createDataFrame(first + second, PAGE_DDL)))
-    assert rows(spark.read.schema(CELL_DDL).parquet(cells_dir)) == rows(expected)
+    assert rows(stored_cells(spark, store)) == rows(expected)
+    assert registered(spark, store) == {("c1", "a1", "R2.htm", 2, 3), ("c2", "b1", "R4.htm", 2, 3),
+                                        ("c3", "d1", "R2.htm", 1, 3), ("c4", "e1", "R2.htm", 2, 0)}
 
 
-def test_replayed_batch_adds_nothing(spark):
-    cells_dir = run_dir(spark, "cells-replay")
-    batch = spark.createDataFrame([("c1", "a1", "R2.htm", page("Assets", "5"))], PAGE_DDL)
-    append_new_page_cells(batch, cells_dir)
-    once = rows(spark.read.schema(CELL_DDL).parquet(cells_dir))
-    append_new_page_cells(batch, cells_dir)
-    assert rows(spark.read.schema(CELL_DDL).parquet(cells_dir)) == once
+def test_replayed_batch_adds_nothing(spark, monkeypatch):
+    store = run_dir(spark, "replay")
+    batch = spark.createDataFrame([("c1", "a1", "R2.htm", page("Assets", "5")), ("c4", "e1", "R2.htm", "")], PAGE_DDL)
+    take_in_pages(batch, 0, store)
+    once, pages = rows(stored_cells(spark, store)), registered(spark, store)
     assert len(once) == 3
 
+    def fail(_):
+        raise AssertionError("a page was parsed again")
+
+    monkeypatch.setattr(page_intake, "page_cells", fail)
+    take_in_pages(batch, 0, store)
+    assert rows(stored_cells(spark, store)) == once
+    assert registered(spark, store) == pages
+
 
 def test_intake_of_the_landed_pages_equals_the_batch_cell_table(spark, data_root):
-    from ledgerspark.plans import jobs
-
-    where = str(data_root / "odd")
-    landing, cells_dir, checkpoint = run_dir(spark, "landing"), run_dir(spark, "cells"), run_dir(spark, "intake")
-    landed = spark.read.parquet(f"{where}/report_pages.parquet").select("cik", "accession", "file_name", "content")
-    landed.write.mode("append").parquet(landing)
-    start_page_intake(spark, landing, cells_dir, checkpoint).awaitTermination(300)
-    landed.write.mode("append").parquet(landing)
-    start_page_intake(spark, landing, cells_dir, checkpoint).awaitTermination(300)
+    where, store = str(data_root / "odd"), run_dir(spark, "intake")
+    register = {tuple(r) for r in jobs.page_intake(spark, where, store).collect()}
+    assert {tuple(r) for r in jobs.page_intake(spark, where, store).collect()} == register
     public = ["cik", "accession", "file_name", "table_pos", "row_pos", "cell_pos", "tag", "classes", "text",
               "div_text", "onclick"]
-    got = sorted(map(tuple, spark.read.schema(CELL_DDL).parquet(cells_dir).select(*public).collect()), key=repr)
-    assert got == sorted(map(tuple, jobs.page_cells(spark, where).select(*public).collect()), key=repr)
+    cells = jobs.page_cells(spark, where).select(*public).collect()
+    got = sorted(map(tuple, stored_cells(spark, store).select(*public).collect()), key=repr)
+    assert got == sorted(map(tuple, cells), key=repr)
+    expected = {}
+    for r in spark.read.parquet(f"{where}/report_pages.parquet").select("cik", "accession", "file_name").collect():
+        expected[tuple(r)] = expected.get(tuple(r), 0) + 1
+    counts = {}
+    for r in cells:
+        counts[tuple(r)[:3]] = counts.get(tuple(r)[:3], 0) + 1
+    assert register == {(*key, landings, counts.get(key, 0)) for key, landings in expected.items()}
