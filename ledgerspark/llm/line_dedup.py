@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import WORD_BREAKS, field, unwrap, wrap
+from ledgerspark.llm.rows import BROADCAST_ROWS, WORD_BREAKS, field, unwrap, wrap
 from ledgerspark.session import materialize
 
 MIN_WORDS = 5
@@ -23,6 +23,9 @@ LEADING_WORDS = 2
 HALVED_WORDS = 16
 """Lines of at least so many words may vary in one half."""
 
+FREQUENT = 10_000
+"""Templates of more lines are looked up where the lines are, not gathered in one task."""
+
 
 def template_keys(line: Column) -> Column:
     """The leaves that a line reaches, as 64-bit keys; none for lines under ``MIN_WORDS`` words."""
@@ -43,6 +46,22 @@ def template_keys(line: Column) -> Column:
     return F.element_at(F.transform(F.array(words), leaves), 1)
 
 
+def repeated_lines(spark: SparkSession, keys: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """The rows of ``keys`` (_row, _line, _key) whose key a smaller ``_row`` has.
+
+    Keys of more than ``frequent`` rows are broadcast. They are few: the limit
+    rises with the table, so that never more than ``BROADCAST_ROWS`` exceed it.
+    """
+    limit = max(frequent, keys.count() // BROADCAST_ROWS)
+    recurring = materialize(spark, keys.groupBy("_key").agg(
+        F.min("_row").alias("_first"), F.max("_row").alias("_last"), F.count("*").alias("_lines")
+    ).where("_first < _last").drop("_last"), "recurring-templates")
+    common = F.broadcast(recurring.where(F.col("_lines") > limit))
+    others = keys.join(common, "_key", "left_anti").join(recurring.where(F.col("_lines") <= limit), "_key")
+    found = keys.join(common, "_key").unionByName(others)
+    return found.where("_row > _first").select("_row", "_line")
+
+
 def dedup_lines(spark: SparkSession, df: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``df`` without the lines whose template an earlier row has.
 
@@ -56,10 +75,7 @@ def dedup_lines(spark: SparkSession, df: DataFrame, text: str = "text") -> DataF
     lines = rows.select("_row", F.posexplode(F.split(body, "\n")).alias("_line", "words"))
     keys = materialize(spark, lines.select("_row", "_line", F.explode(template_keys(F.col("words"))).alias("_key")),
                        "line-templates")
-    recurring = keys.groupBy("_key").agg(F.min("_row").alias("_first"), F.max("_row").alias("_last")
-                                         ).where("_first < _last")
-    repeated = keys.join(recurring, "_key").where("_row > _first")
-    dropped = repeated.groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
+    dropped = repeated_lines(spark, keys).groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
     kept = F.filter(F.split(body, "\n"), lambda _, place: ~F.array_contains("_dropped", place))
     joined = rows.join(dropped, "_row", "left")
     cleaned = joined.select("row", F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(kept, "\n")).alias(text),

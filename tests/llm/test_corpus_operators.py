@@ -11,7 +11,7 @@ import corpus_pipeline
 from ledgerspark.llm.additive_model import text_features
 from ledgerspark.llm.language_id import identify_language, learn_dictionaries
 from ledgerspark.llm.language_model import score_texts
-from ledgerspark.llm.line_dedup import dedup_lines
+from ledgerspark.llm.line_dedup import dedup_lines, repeated_lines
 from ledgerspark.llm.mixing import mix_sources, repeat_rows, source_targets
 from ledgerspark.llm.near_duplicates import group_near_duplicates
 from ledgerspark.llm.packing import pack_documents
@@ -98,6 +98,17 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert found == {**dict(enumerate(texts)), 1: f"{invented(4, 20)}\nshort line", 3: "", 5: ""}
 
 
+def test_frequent_templates_are_found_like_others(spark):
+    rows = [(row, line, (row * 7 + line) % 5 if row % 3 else 100 + row) for row in range(60) for line in range(3)]
+    keys = materialize(spark, spark.createDataFrame(rows, "_row long, _line int, _key long"), "template-keys")
+    first = {}
+    for row, _, key in rows:
+        first.setdefault(key, row)
+    expected = sorted((row, line) for row, line, key in rows if row > first[key])
+    for frequent in (1, 24, 10_000):
+        assert sorted(map(tuple, repeated_lines(spark, keys, frequent).collect())) == expected
+
+
 def test_near_duplicates_name_their_smallest_key(spark, docs):
     rows = group_near_duplicates(spark, docs).collect()
     by_key = {row["doc_id"]: row for row in rows if row["doc_id"] is not None}
