@@ -1,10 +1,12 @@
 """Removal of text lines whose template recurs across documents.
 
-A line is parsed down a tree of fixed depth: its number of words, then its
-leading words, then its remaining words with number fields generalised. In
-longer lines either half of the remaining words may vary as a whole, so a line
-with names or edits in one half still reaches the template of the other half.
-The first document with a template keeps the line; later documents lose it.
+A line is turned into one character per word, with number fields generalised.
+Short blocks of these characters lead to candidates: in short lines blocks at
+fixed places of lines with as many words, in longer ones some of all blocks,
+wherever they stand. The first line with a block is compared to the later ones
+word by word; those that differ in few words follow its template, with the
+differing words as its fields. The first document with a template keeps the
+line; later documents lose it.
 """
 
 from __future__ import annotations
@@ -18,48 +20,105 @@ from ledgerspark.session import materialize
 MIN_WORDS = 5
 """Shorter lines coincide by chance and are never dropped."""
 
-LEADING_WORDS = 2
+LONG_WORDS = 16
+"""Lines of at least so many words are found by blocks at any place, also inside lines of other lengths."""
 
-HALVED_WORDS = 16
-"""Lines of at least so many words may vary in one half."""
+BLOCKS = 4
+"""Blocks by which a line is found."""
+
+NUMBER_LINE_WORDS = 3
+"""Words besides numbers that lines must share if only their numbers differ."""
+
+FIELD_LINE_WORDS = 5
+"""Words besides numbers that lines must share if other words differ; for each of those, ``SHARED_PER_CHANGE``."""
+
+SHARED_PER_CHANGE = 3
+
+MOST_CHANGES = 20
+"""A line with more words added, removed or replaced has text of its own and stays."""
 
 FREQUENT = 10_000
 """Templates of more lines are looked up where the lines are, not gathered in one task."""
 
+_PLAIN = 1920
+"""Characters of two bytes in UTF-8, which stand for words without digits; those of one byte stand for numbers."""
+
 
-def template_keys(line: Column) -> Column:
-    """The leaves that a line reaches, as 64-bit keys; none for lines under ``MIN_WORDS`` words."""
+def line_templates(line: Column) -> Column:
+    """The characters ``signs`` of a line's words and the ``blocks`` it is found by; null under ``MIN_WORDS`` words."""
     numberless = F.regexp_replace(F.translate(line, "123456789", "000000000"), "0+", "0")
     words = F.split(F.trim(F.regexp_replace(numberless, WORD_BREAKS, " ")), " ")
 
-    def leaves(found: Column) -> Column:
-        count = F.size(found)
-        middle = F.lit(LEADING_WORDS) + F.floor((count - LEADING_WORDS) / 2).cast("int")
-        leading = F.slice(found, 1, LEADING_WORDS)
-        first = F.slice(found, LEADING_WORDS + 1, middle - LEADING_WORDS)
-        second = F.slice(found, middle + 1, count)
-        return F.when(count >= HALVED_WORDS, F.array(F.xxhash64(F.lit(1), count, leading, first),
-                                                     F.xxhash64(F.lit(2), count, leading, second))
-                      ).when(count >= MIN_WORDS, F.array(F.xxhash64(F.lit(0), count, found)))
+    def sign(word: Column) -> Column:
+        code = F.pmod(F.xxhash64(word), F.lit(_PLAIN))
+        plain = F.lit(0xC280) + F.shiftleft(F.shiftright(code, 6), 8) + code.bitwiseAND(F.lit(63))
+        return F.when(F.contains(word, F.lit("0")), F.lit(33) + code % 90).otherwise(plain)
 
-    # A one-element transform names the words, so that they are split once per line.
-    return F.element_at(F.transform(F.array(words), leaves), 1)
+    def template(signs: Column) -> Column:
+        count = F.size(signs)
 
+        def block(start: Column, size: int) -> list[Column]:
+            return [F.get(signs, start + i) for i in range(size)]
 
-def repeated_lines(spark: SparkSession, keys: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-    """The rows of ``keys`` (_row, _line, _key) whose key a smaller ``_row`` has.
+        placed = F.array(*[F.xxhash64(count, F.lit(i), *block(F.floor((count - 3) * i / (BLOCKS - 1)).cast("int"), 3))
+                           for i in range(BLOCKS)])
+        anywhere = F.transform(F.sequence(F.lit(0), count - 4), lambda i: F.xxhash64(*block(i, 4)))
+        blocks = F.when(count < LONG_WORDS, placed).otherwise(F.slice(F.sort_array(F.array_distinct(anywhere)), 1, BLOCKS))
+        text = F.unhex(F.array_join(F.transform(signs, F.hex), "")).cast("string")
+        return F.when(count >= MIN_WORDS, F.struct(text.alias("signs"), blocks.alias("blocks")))
 
-    Keys of more than ``frequent`` rows are broadcast. They are few: the limit
-    rises with the table, so that never more than ``BROADCAST_ROWS`` exceed it.
-    """
-    limit = max(frequent, keys.count() // BROADCAST_ROWS)
+    # A one-element transform names the signs, so that they are made once per line.
+    return F.element_at(F.transform(F.array(F.transform(words, sign)), template), 1)
+
+
+def same_template(first: Column, later: Column) -> Column:
+    """Whether the signs of a later line follow the template of the first, or lie within it as a passage."""
+    changes = F.levenshtein(first, later, MOST_CHANGES)
+    plain = F.octet_length(later) - F.char_length(later)
+    needed = F.when(changes == 0, NUMBER_LINE_WORDS).otherwise(
+        F.greatest(F.lit(FIELD_LINE_WORDS), SHARED_PER_CHANGE * changes))
+    return (F.contains(first, later) & (plain >= LONG_WORDS)) | ((changes >= 0) & (plain - changes >= needed))
+
+
+def _frequent(rows: int, frequent: int) -> int:
+    """The limit above which keys are broadcast; it rises so that never more than ``BROADCAST_ROWS`` exceed it."""
+    return max(frequent, rows // BROADCAST_ROWS)
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, limit: int) -> DataFrame:
+    """Join ``table``, whose ``_lines`` counts the rows of each key; keys of more than ``limit`` rows are broadcast."""
+    common = F.broadcast(table.where(F.col("_lines") > limit))
+    others = rows.join(common, key, "left_anti").join(table.where(F.col("_lines") <= limit), key)
+    return rows.join(common, key).unionByName(others)
+
+
+def first_lines(spark: SparkSession, keys: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """The rows of ``keys`` (_row, _line, _key) whose key a smaller ``_row`` has, with the ``_first`` line that has it."""
     recurring = materialize(spark, keys.groupBy("_key").agg(
-        F.min("_row").alias("_first"), F.max("_row").alias("_last"), F.count("*").alias("_lines")
-    ).where("_first < _last").drop("_last"), "recurring-templates")
-    common = F.broadcast(recurring.where(F.col("_lines") > limit))
-    others = keys.join(common, "_key", "left_anti").join(recurring.where(F.col("_lines") <= limit), "_key")
-    found = keys.join(common, "_key").unionByName(others)
-    return found.where("_row > _first").select("_row", "_line")
+        F.min(F.struct("_row", "_line")).alias("_first"), F.max("_row").alias("_last"), F.count("*").alias("_lines")
+    ).where("_first._row < _last").drop("_last"), "recurring-templates")
+    return _look_up(keys, recurring, "_key", _frequent(keys.count(), frequent)).where("_row > _first._row").drop("_lines")
+
+
+def repeated_lines(spark: SparkSession, keys: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """The rows of ``keys`` (_row, _line, _key) whose key a smaller ``_row`` has."""
+    return first_lines(spark, keys, frequent).select("_row", "_line")
+
+
+def following_lines(spark: SparkSession, lines: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """The ``lines`` (_row, _line, _exact, signs, blocks) that equal a line of an earlier row or follow its template."""
+    keys = lines.select("_row", "_line", F.posexplode(F.concat(F.array("_exact"), "blocks")).alias("_place", "_key"))
+    found = materialize(spark, first_lines(spark, keys, frequent).groupBy("_row", "_line").agg(
+        F.min("_place").alias("_place"), F.collect_set("_first").alias("_firsts")), "template-candidates")
+    pairs = found.where("_place > 0").join(lines.select("_row", "_line", "signs"), ["_row", "_line"]).select(
+        "_row", "_line", "signs", F.explode("_firsts").alias("_first"))
+    pairs = materialize(spark, pairs, "template-pairs")
+    firsts = pairs.groupBy("_first").agg(F.count("*").alias("_lines"))
+    firsts = materialize(spark, firsts.join(
+        lines.select(F.struct("_row", "_line").alias("_first"), F.col("signs").alias("_signs")), "_first"), "template-lines")
+    compared = _look_up(pairs, firsts, "_first", _frequent(pairs.count(), frequent))
+    near = compared.where(same_template(F.col("_signs"), F.col("signs")))
+    return found.where("_place = 0").select("_row", "_line").unionByName(near.select("_row", "_line"))
 
 
 def dedup_lines(spark: SparkSession, df: DataFrame, text: str = "text") -> DataFrame:
@@ -73,9 +132,9 @@ def dedup_lines(spark: SparkSession, df: DataFrame, text: str = "text") -> DataF
     rows = materialize(spark, wrap(df).withColumn("_row", F.monotonically_increasing_id()), "line-documents")
     body = field(rows, text).cast("string")
     lines = rows.select("_row", F.posexplode(F.split(body, "\n")).alias("_line", "words"))
-    keys = materialize(spark, lines.select("_row", "_line", F.explode(template_keys(F.col("words"))).alias("_key")),
-                       "line-templates")
-    dropped = repeated_lines(spark, keys).groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
+    found = lines.select("_row", "_line", F.xxhash64("words").alias("_exact"), line_templates(F.col("words")).alias("found"))
+    templates = materialize(spark, found.where("found is not null").select("_row", "_line", "_exact", "found.*"), "line-templates")
+    dropped = following_lines(spark, templates).groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
     kept = F.filter(F.split(body, "\n"), lambda _, place: ~F.array_contains("_dropped", place))
     joined = rows.join(dropped, "_row", "left")
     cleaned = joined.select("row", F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(kept, "\n")).alias(text),

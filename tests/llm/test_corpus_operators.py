@@ -98,6 +98,18 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert found == {**dict(enumerate(texts)), 1: f"{invented(4, 20)}\nshort line", 3: "", 5: ""}
 
 
+def test_edited_lines_follow_the_first_one(spark):
+    # Made-up letters and passages, edited on purpose.
+    words = invented(1, 60).split()
+    both_halves = [*words[:20], "changed", *words[21:45], "again", *words[46:]]
+    longer = ["now", *words[:30], "added", *words[30:]]
+    texts = ["dear Smith we thank you for your order", "dear Jones we thank you for your order",
+             " ".join(words), " ".join(both_halves), " ".join(longer), " ".join(words[10:40])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row["doc_id"]: row["dropped_lines"] for row in dedup_lines(spark, table).collect()}
+    assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 1, 5: 1}
+
+
 def test_frequent_templates_are_found_like_others(spark):
     rows = [(row, line, (row * 7 + line) % 5 if row % 3 else 100 + row) for row in range(60) for line in range(3)]
     keys = materialize(spark, spark.createDataFrame(rows, "_row long, _line int, _key long"), "template-keys")
