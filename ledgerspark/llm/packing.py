@@ -24,7 +24,7 @@ from ledgerspark.llm.token_ids import default_tokenizer, token_ids
 
 SEQUENCE_TOKENS = 2048
 SEARCH_STEPS = 2_000
-"""Fillings that branch and bound tries for a packing better than the incumbent."""
+"""Fillings that branch and bound tries for a better packing, once the first one is complete."""
 CHOICES = 3
 """Fillings kept for one sequence, those of least waste first."""
 
@@ -38,12 +38,35 @@ class Filling(NamedTuple):
     times: int
 
 
-def fillings(counts: np.ndarray, largest: int, capacity: int) -> list[tuple[tuple[int, int], ...]]:
+def fullest(left: np.ndarray, room: int) -> tuple[int, tuple[int, ...]]:
+    """The least waste that pieces left can fill ``room`` with, and such pieces, as large as possible."""
+    reached, table, within = 1, [], (1 << (room + 1)) - 1
+    for length in np.flatnonzero(left[:room + 1]).tolist():
+        copies = min(int(left[length]), room // length)
+        # Bit n of ``reached`` tells whether pieces up to this length can add up to n.
+        table.append((length, copies, reached))
+        taken = 1
+        while copies:
+            taken = min(taken, copies)
+            reached |= reached << (taken * length) & within
+            copies, taken = copies - taken, 2 * taken
+    total = reached.bit_length() - 1
+    waste, chosen = room - total, []
+    for length, copies, smaller in reversed(table):
+        count = next(count for count in range(min(copies, total // length), -1, -1) if smaller >> (total - count * length) & 1)
+        chosen += [length] * count
+        total -= count * length
+    return waste, tuple(chosen)
+
+
+def fillings(counts: np.ndarray, largest: int, capacity: int, exact: bool = True) -> list[tuple[tuple[int, int], ...]]:
     """Undominated ways to fill a sequence around its largest piece, least waste first.
 
     A single piece that fills the room exactly dominates every other filling.
     Otherwise larger pieces are tried first, a filling ends only when nothing
     left fits, and a branch is left when it can't waste less than those kept.
+    Where many lengths end this search early, ``exact`` takes the fullest
+    sequence from a table of all sums that the pieces can reach.
     """
     room = capacity - largest
     left = counts.copy()
@@ -76,6 +99,11 @@ def fillings(counts: np.ndarray, largest: int, capacity: int) -> list[tuple[tupl
             del found[CHOICES:]
 
     extend(room, room, ())
+    if exact and steps >= _FILL_STEPS and found[0][0]:
+        best = fullest(left, room)
+        if best[0] < found[0][0]:
+            found.insert(0, best)
+            del found[CHOICES:]
     out = []
     for _, chosen in found:
         pieces = (largest, *chosen)
@@ -110,7 +138,18 @@ def least_sequences(counts: np.ndarray, capacity: int) -> int:
 
 
 def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[Filling]:
-    """Sequences for ``counts[n]`` pieces of n tokens each, as few as the search finds."""
+    """Sequences for ``counts[n]`` pieces of n tokens each, as few as the search finds.
+
+    The fullest sequences use up small pieces early, which can cost sequences
+    later, so packings with and without them are tried.
+    """
+    found = _search(counts, capacity, steps, True)
+    if sum(filling.times for filling in found) > least_sequences(counts, capacity):
+        found = min(found, _search(counts, capacity, steps, False), key=lambda x: sum(filling.times for filling in x))
+    return found
+
+
+def _search(counts: np.ndarray, capacity: int, steps: int, exact: bool) -> list[Filling]:
     total = int((counts * np.arange(len(counts))).sum())
     fewest = least_sequences(counts, capacity)
     best: list[Filling] | None = None
@@ -119,7 +158,7 @@ def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS)
     todo: list[tuple[np.ndarray, int, int, tuple | None]] = [(counts, 0, 0, None)]
     while todo and (best is None or (steps > 0 and best_size > fewest)):
         left, used, wasted, path = todo.pop()
-        steps -= 1
+        steps -= best is not None
         if best is not None and (wasted > (best_size - 1) * capacity - total or used >= best_size):
             continue
         present = np.flatnonzero(left)
@@ -130,7 +169,7 @@ def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS)
                 best.append(filling)
             continue
         options = []
-        for pieces in fillings(left, int(present[-1]), capacity):
+        for pieces in fillings(left, int(present[-1]), capacity, exact):
             after, times = _use(left, pieces)
             waste = capacity - sum(length * count for length, count in pieces)
             options.append((after, used + times, wasted + times * waste, (Filling(pieces, times), path)))

@@ -14,7 +14,7 @@ from ledgerspark.llm.language_model import score_texts
 from ledgerspark.llm.line_dedup import dedup_lines, repeated_lines
 from ledgerspark.llm.mixing import mix_sources, repeat_rows, source_targets
 from ledgerspark.llm.near_duplicates import group_near_duplicates
-from ledgerspark.llm.packing import pack_documents
+from ledgerspark.llm.packing import complete_bins, pack_documents
 from ledgerspark.llm.quality_rules import apply_rules, measure_documents
 from ledgerspark.llm.sharding import shard_rows
 from ledgerspark.llm.winnowing import compare_successors, fingerprints
@@ -143,6 +143,24 @@ def test_pieces_fill_sequences_without_gaps(spark, docs):
     assert pack_documents(spark, docs.limit(0)).count() == 0
 
 
+def test_frequent_lengths_fill_sequences_together():
+    counts = np.zeros(2049, np.int64)
+    counts[569:1000] = 1
+    counts[[1000, 568, 480]] = 10_000
+    packing = complete_bins(counts, 2048)
+    used = np.zeros_like(counts)
+    for pieces, times in packing:
+        assert sum(length * count for length, count in pieces) <= 2048
+        for length, count in pieces:
+            used[length] += times * count
+    assert (used == counts).all() and sum(times for _, times in packing) <= 10_000 + 216
+
+
+def test_search_starts_after_the_first_packing():
+    counts = np.bincount(np.random.default_rng(22).integers(15, 60, 20), minlength=101)
+    assert sum(times for _, times in complete_bins(counts, 100, steps=10)) == 7
+
+
 def test_rules_follow_each_group(spark):
     # Made-up texts: one source writes with many symbols throughout, the other hardly ever.
     rows = [(i, invented(i, 80) + " #" * (40 if i % 2 else 0), "xx", f"s{i % 2}") for i in range(600)]
