@@ -110,6 +110,14 @@ def test_edited_lines_follow_the_first_one(spark):
     assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 1, 5: 1}
 
 
+def test_lines_with_text_of_their_own_stay(spark):
+    half, one, two = invented(1, 30), invented(2, 30), invented(3, 30)
+    texts = ["12 15 18 20 33", "7 4 9 2 61", "12 15 18 20 33", f"{half} {one}", f"{half} {two}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row["doc_id"]: row["dropped_lines"] for row in dedup_lines(spark, table).collect()}
+    assert found == {0: 0, 1: 0, 2: 1, 3: 0, 4: 0}
+
+
 def test_frequent_templates_are_found_like_others(spark):
     rows = [(row, line, (row * 7 + line) % 5 if row % 3 else 100 + row) for row in range(60) for line in range(3)]
     keys = materialize(spark, spark.createDataFrame(rows, "_row long, _line int, _key long"), "template-keys")
