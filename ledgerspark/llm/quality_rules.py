@@ -1,8 +1,9 @@
 """Quality rules whose thresholds follow each language and source.
 
 Every document is measured; quantile sketches of the measures are built per
-language and source and merged upwards for groups with few documents. A
-document is kept if each of its measures lies within the fences of its group:
+language and source and merged upwards; the fewer documents a group has, the
+more the wider quartiles count, but never those of other languages for measures
+that depend on the language. A document is kept if each of its measures lies within the fences of its group:
 the quartiles, widened by a multiple of the distance between them.
 """
 
@@ -22,24 +23,28 @@ MAX_REPEATED_PERCENT = 50
 REACH = 4.0
 """Fences lie this many interquartile ranges beyond the quartiles."""
 GROUP_ROWS = 200
-"""Groups with fewer measured documents use the thresholds of their language, then those of all."""
+"""Quartiles of groups with fewer measured documents are blended with wider ones, by their share of this number."""
 
 
 class Measure(NamedTuple):
-    """A ratio of two counts; ``slack`` is the least distance of a fence from its quartile."""
+    """A ratio of two counts; ``slack`` is the least distance of a fence from its quartile.
+
+    Measures ``by_language`` never take the quartiles of other languages.
+    """
 
     part: str
     whole: str
     slack: float
     lower: bool = False
+    by_language: bool = True
 
 
 MEASURES = {
     "word_length": Measure("word_chars", "n_words", 2.0, lower=True),
-    "symbols": Measure("n_symbols", "n_words", 0.1),
+    "symbols": Measure("n_symbols", "n_words", 0.1, by_language=False),
     "marks": Measure("n_marks", "n_words", 0.3),
     "capitals": Measure("n_capitals", "word_chars", 0.15),
-    "repeated_lines": Measure("n_dup_lines", "n_lines", 0.6),
+    "repeated_lines": Measure("n_dup_lines", "n_lines", 0.6, by_language=False),
     "repeated_words": Measure("n_repeat_words", "n_words", 0.4),
 }
 
@@ -51,15 +56,28 @@ def measure_documents(df: DataFrame, text: str = "text") -> DataFrame:
     return unwrap(counted.select("row", *[F.col("_counts").getField(name).alias(name) for name in COUNTS]), COUNTS)
 
 
-def _fences(count: Column) -> list[Column]:
-    """Lowest and highest accepted value of each measure, null in small groups."""
-    out = []
-    for name, measure in MEASURES.items():
-        low, high = [F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75)]
-        width = F.greatest((high - low) * REACH, F.lit(measure.slack))
-        bounds = F.struct((low - width if measure.lower else F.lit(float("-inf"))).alias("low"), (high + width).alias("high"))
-        out.append(F.when(count >= GROUP_ROWS, bounds).alias(name))
-    return out
+def _quartiles() -> Column:
+    """The quartiles of each measure and the number of documents behind them."""
+    return F.struct("n", *[F.struct(F.kll_sketch_get_quantile_double(name, F.lit(0.25)).alias("low"),
+                                    F.kll_sketch_get_quantile_double(name, F.lit(0.75)).alias("high")).alias(name)
+                           for name in MEASURES])
+
+
+def _fences(name: str) -> Column:
+    """Lowest and highest accepted value of a measure, from the quartiles ``own``, ``wider`` and ``widest``."""
+    measure = MEASURES[name]
+
+    def quartile(end: str) -> Column:
+        def blend(level: str, above: Column) -> Column:
+            share = F.least(F.col(f"{level}.n") / GROUP_ROWS, F.lit(1.0))
+            return F.coalesce(share * F.col(f"{level}.{name}.{end}") + (1 - share) * above, above)
+
+        language = F.col(f"wider.{name}.{end}")
+        return blend("own", language if measure.by_language else blend("wider", F.col(f"widest.{name}.{end}")))
+
+    low, high = quartile("low"), quartile("high")
+    width = F.greatest((high - low) * REACH, F.lit(measure.slack))
+    return F.struct((low - width if measure.lower else F.lit(float("-inf"))).alias("low"), (high + width).alias("high"))
 
 
 def apply_rules(spark: SparkSession, measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
@@ -68,8 +86,7 @@ def apply_rules(spark: SparkSession, measured: DataFrame, lang: str = "lang", so
     ``base_failed``: fewer than ``MIN_WORDS`` words, or more than
     ``MAX_REPEATED_PERCENT`` percent of them in repeated three-word windows.
     Such documents don't enter the sketches and are not kept. A null language or
-    source forms a group of its own. Where all documents together are fewer
-    than ``GROUP_ROWS``, the base rules alone decide. Rows never influence each
+    source forms a group of its own. Rows never influence each
     other beyond the thresholds, so repeated rows get the same verdict.
     """
     rows = wrap(measured)
@@ -83,17 +100,16 @@ def apply_rules(spark: SparkSession, measured: DataFrame, lang: str = "lang", so
     sketches = materialize(spark, table.where("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]), "quantile-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
-    by_group = sketches.select("lang", "source", F.struct(*_fences(F.col("n"))).alias("own"))
-    by_lang = sketches.groupBy("lang").agg(*merged).select("lang", F.struct(*_fences(F.col("n"))).alias("wider"))
-    overall = sketches.agg(*merged).select(F.struct(*_fences(F.col("n"))).alias("widest"))
+    by_group = sketches.select("lang", "source", _quartiles().alias("own"))
+    by_lang = sketches.groupBy("lang").agg(*merged).select("lang", _quartiles().alias("wider"))
+    overall = sketches.agg(*merged).select(_quartiles().alias("widest"))
     groups = table.select("lang", "source").distinct()
     groups = groups.join(by_group, same(groups, by_group, ["lang", "source"]), "left").select(
         groups["lang"], groups["source"], "own")
     groups = groups.join(by_lang, groups["lang"].eqNullSafe(by_lang["lang"]), "left").select(
         groups["lang"], "source", "own", "wider")
     limits = small(spark, groups.join(F.broadcast(overall), F.lit(True), "left").select("lang", "source", *[
-        F.coalesce(*[F.col(level).getField(name) for level in ("own", "wider", "widest")]).alias(f"_{name}")
-        for name in MEASURES]), "quality-thresholds")
+        _fences(name).alias(f"_{name}") for name in MEASURES]), "quality-thresholds")
     joined = table.join(limits, same(table, limits, ["lang", "source"]))
     verdict = ~F.col("base_failed")
     for name in MEASURES:

@@ -179,6 +179,15 @@ def test_rules_follow_each_group(spark):
     assert not found[1000]["kept"] and not found[1000]["base_failed"] and found[1001]["base_failed"]
 
 
+def test_small_languages_have_their_own_word_length(spark):
+    # Made-up texts: the rare language has much longer words.
+    rows = [(i, invented(i, 80), "xx", "s") for i in range(300)]
+    rows += [(1000 + i, " ".join(a + b for a, b in zip(invented(i, 80).split(), invented(i + 50, 80).split())), "yy", "s")
+             for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert apply_rules(spark, measure_documents(table)).where("not kept").count() == 0
+
+
 def test_languages_are_told_apart(spark):
     def text(letters: str, seed: int) -> str:
         draw = random.Random(seed)
