@@ -87,7 +87,8 @@ def apply_rules(spark: SparkSession, measured: DataFrame, lang: str = "lang", so
     ``MAX_REPEATED_PERCENT`` percent of them in repeated three-word windows.
     Such documents don't enter the sketches and are not kept. A null language or
     source forms a group of its own. Rows never influence each
-    other beyond the thresholds, so repeated rows get the same verdict.
+    other beyond the thresholds, so repeated rows get the same verdict. An empty
+    table gives no rows; where every document fails, each still comes back.
     """
     rows = wrap(measured)
     failed = (F.col("row.n_words") < MIN_WORDS) | (
@@ -102,7 +103,7 @@ def apply_rules(spark: SparkSession, measured: DataFrame, lang: str = "lang", so
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
     by_group = sketches.select("lang", "source", _quartiles().alias("own"))
     by_lang = sketches.groupBy("lang").agg(*merged).select("lang", _quartiles().alias("wider"))
-    overall = sketches.agg(*merged).select(_quartiles().alias("widest"))
+    overall = sketches.agg(*merged).where("n > 0").select(_quartiles().alias("widest"))
     groups = table.select("lang", "source").distinct()
     groups = groups.join(by_group, same(groups, by_group, ["lang", "source"]), "left").select(
         groups["lang"], groups["source"], "own")

@@ -179,6 +179,13 @@ def test_rules_follow_each_group(spark):
     assert not found[1000]["kept"] and not found[1000]["base_failed"] and found[1001]["base_failed"]
 
 
+def test_rules_return_documents_that_all_fail(spark):
+    table = spark.createDataFrame([(1, "only four words here", "xx", "s"), (2, None, None, None)],
+                                  "doc_id long, text string, lang string, source string")
+    found = apply_rules(spark, measure_documents(table)).collect()
+    assert sorted((row["doc_id"], row["base_failed"], row["kept"]) for row in found) == [(1, True, False), (2, True, False)]
+
+
 def test_small_languages_have_their_own_word_length(spark):
     # Made-up texts: the rare language has much longer words.
     rows = [(i, invented(i, 80), "xx", "s") for i in range(300)]
@@ -219,6 +226,13 @@ def test_text_columns_keep_rows_in_place(spark, docs):
     assert row["f"] == [] and not any(row["x"])
 
 
+def test_pipeline_takes_empty_tables(spark, docs):
+    source = docs.select("doc_id", "text", "lang", "source", "n_chars").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        source = materialize(spark, stage(spark, source, ""), "stage")
+    assert source.count() == 0
+
+
 def test_pipeline_keeps_columns_and_packs(spark, docs):
     source = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for name, stage in corpus_pipeline.STAGES:
