@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 REPORT_SCHEMA = "HtmlFileName STRING, XmlFileName STRING, LongName STRING, ShortName STRING"
 
-REPORT_ELEMENT = r"(?s)<Report(?:\s[^>]*)?(?:/>|>.*?</Report\s*>)"
+# Comments and character data are matched too, so that what looks like a report in them is passed over.
+REPORT_ELEMENT = (r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|"
+                  r"""<Report(?:\s(?:"[^"]*"|'[^']*'|[^>"'])*?)?(?:/>|>.*?</Report\s*>)""")
 
 
 def report_index(filing_summaries: DataFrame) -> DataFrame:
@@ -18,9 +20,10 @@ def report_index(filing_summaries: DataFrame) -> DataFrame:
     when present (even empty), else XmlFileName, else ''.
     """
     summaries = filing_summaries.dropDuplicates(["cik", "accession"])
+    found = F.regexp_extract_all("summary_xml", F.lit(REPORT_ELEMENT), F.lit(0))
     elements = summaries.select(
         "cik", "accession",
-        F.posexplode(F.regexp_extract_all("summary_xml", F.lit(REPORT_ELEMENT), F.lit(0))).alias("report_pos", "element"),
+        F.posexplode(F.filter(found, lambda part: part.startswith("<Report"))).alias("report_pos", "element"),
     )
     reports = elements.select(
         "cik", "accession", "report_pos",

@@ -199,3 +199,14 @@ def test_reports_are_listed_at_any_depth(spark):
     rows = report_index(spark.createDataFrame([("1", "2", xml)], "cik string, accession string, summary_xml string"))
     assert [(r.report_pos, r.title, r.file_name) for r in rows.orderBy("report_pos").collect()] == [
         (0, "a & b ", ""), (1, "two", "R2.htm"), (2, None, "R3.xml")]
+
+
+def test_report_index_counts_every_report_element(spark):
+    # Made-up summary: an empty element with attributes, a quoted '>' and reports in a comment.
+    xml = ('<FilingSummary><MyReports><!-- <Report><ShortName>Old</ShortName></Report> --><Report i="1"/>'
+           '<Report i="a>b/"><ShortName>Balance Sheet</ShortName><HtmlFileName>R2.htm</HtmlFileName></Report>'
+           '<Report ><ShortName>Other</ShortName></Report></MyReports></FilingSummary>')
+    rows = summaries.report_index(spark.createDataFrame(
+        [("1", "2", xml)], "cik string, accession string, summary_xml string")).orderBy("report_pos").collect()
+    assert [(r.report_pos, r.title, r.file_name) for r in rows] == [
+        (0, None, ""), (1, "balance sheet", "R2.htm"), (2, "other", "")]

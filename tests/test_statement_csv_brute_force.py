@@ -36,7 +36,8 @@ def stored_rows(files, cik_of):
     out = set()
     for path, content in files:
         m = PATH.match(path)
-        ticker, form, statement = m.groups() if m else ("", "", "")
+        ticker, form, name = m.groups() if m else ("", "", "")
+        statement = {"cash_flow": "cash_flow_statement"}.get(name, name)
         lines = list(csv.reader(io.StringIO(content, newline="")))
         dates = lines[0][1:] if lines else []
         for line_no, line in enumerate(lines[1:]):
