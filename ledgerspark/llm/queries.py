@@ -5,6 +5,8 @@ Every job takes (spark, data_dir) and reads ``documents.parquet`` there.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerspark.llm.near_duplicates import group_near_duplicates
 from ledgerspark.llm.packing import pack_documents
 from ledgerspark.llm.quality_rules import apply_rules, measure_documents
 from ledgerspark.llm.sharding import shard_rows
+from ledgerspark.llm.token_alignment import align_tokenizers
 from ledgerspark.llm.winnowing import compare_successors
 from ledgerspark.session import materialize
 
@@ -101,3 +104,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.crc32(text).alias("text_crc32"))
     return shard_rows(spark, sized, [1.0] * 8).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary meet in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(
+        spark, documents(spark, data_dir, "doc_id", "text"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
