@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _COUNTS = 5
 _VISIBLE = np.ones(256, bool)
 # What may begin white space: ASCII kinds, control characters and the lead bytes of wider spaces.
 _VISIBLE[[*range(33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+_VISIBLE_BYTES = _VISIBLE.tolist()
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -72,22 +74,39 @@ class Aligner:
         self.marked_sizes = np.array([len(text) for text in self.marked])
         self.known: dict[int, tuple[bytes, bytes]] = {}
 
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both vocabularies' ids of all words in a row, and each word's size; words not given back have size 0."""
+        text = b"".join(words).decode()
+        a = self.first.encode_ordinary(text)
+        # The second tokenizer puts a space before each text by itself. It is quickest on short texts.
+        lines = [b"".join(words[at:at + 32]).decode()[1:] for at in range(0, len(words), 32)]
+        b = list(chain.from_iterable(self.second.encode(lines, num_threads=1)))
+        if b"".join(map(self.b_bytes.__getitem__, b)) == text.encode():
+            return np.array(a, np.int64), np.array(b, np.int64), np.fromiter(map(len, words), np.int64, len(words))
+        if len(words) == 1:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+        half = len(words) // 2
+        return tuple(map(np.concatenate, zip(self.encode(words[:half]), self.encode(words[half:]))))
+
     def align(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
         """For each word, which starts with a space, its groups as text, and its counts and links as 64-bit integers."""
-        texts = [word.decode() for word in words]
-        a_lists = [self.first.encode_ordinary(text) for text in texts]
-        # The second tokenizer puts a space before each text by itself.
-        b_lists = self.second.encode([text[1:] for text in texts], num_threads=1)
-        valid = np.ones(len(words), bool)
-        joined = [b"".join(map(self.b_bytes.__getitem__, ids)) for ids in b_lists]
-        for i in [i for i, (one, two) in enumerate(zip(joined, words)) if one != two]:
-            valid[i] = False
-            a_lists[i], b_lists[i] = [], []
-        a_counts, b_counts = (np.fromiter(map(len, lists), np.int64, len(lists)) for lists in (a_lists, b_lists))
-        a, b = (np.fromiter((i for ids in lists for i in ids), np.int64, int(counts.sum()))
-                for lists, counts in ((a_lists, a_counts), (b_lists, b_counts)))
+        # Words that start or end with white space of their own might be joined to their neighbours.
+        plain = [_VISIBLE_BYTES[word[1]] and word[-1] != 32 for word in words]
+        joined = [word for word, simple in zip(words, plain) if simple]
+        parts = [self.encode(joined)] if joined else []
+        parts += [self.encode([word]) for word, simple in zip(words, plain) if not simple]
+        a, b, sizes = map(np.concatenate, zip(*parts))
+        aligned = self._align(a, b, sizes)
+        if len(parts) == 1:
+            return aligned
+        simple, others = iter(aligned[:len(joined)]), iter(aligned[len(joined):])
+        return [next(simple if kind else others) for kind in plain]
+
+    def _align(self, a: np.ndarray, b: np.ndarray, word_sizes: np.ndarray) -> list[tuple[bytes, bytes]]:
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        size = int(a_ends[-1]) if len(a) else 0
+        word_ends = np.cumsum(word_sizes)
+        a_at, b_at = np.searchsorted(a_ends, word_ends, "right"), np.searchsorted(b_ends, word_ends, "right")
+        size = int(word_ends[-1])
         ends = np.zeros((2, size + 1), bool)
         ends[0, a_ends], ends[1, b_ends] = True, True
         common = ends[0] & ends[1]
@@ -105,11 +124,11 @@ class Aligner:
         # A token closes its side of a group if the group ends with it.
         codes = codes[order]
         text = b"".join(map(self.marked.__getitem__, codes.tolist()))
-        text_ends = np.concatenate([[0], np.cumsum(self.marked_sizes[codes])])[np.cumsum(a_counts + b_counts)]
-        a_at, b_at = np.cumsum(a_counts), np.cumsum(b_counts)
+        text_ends = np.concatenate([[0], np.cumsum(self.marked_sizes[codes])])[a_at + b_at]
         link_ends = np.concatenate([[0], np.cumsum(links)])[a_at]
-        groups = np.diff(np.concatenate([[0], np.cumsum(common[b_ends])])[b_at], prepend=0)
-        head = np.stack([a_counts, b_counts, groups, np.diff(link_ends, prepend=0), valid], axis=1).astype("<i8").tobytes()
+        group_ends = np.concatenate([[0], np.cumsum(common[b_ends])])[b_at]
+        counts = [np.diff(ends, prepend=0) for ends in (a_at, b_at, group_ends, link_ends)]
+        head = np.stack([*counts, word_sizes > 0], axis=1).astype("<i8").tobytes()
         pairs = pairs.astype("<i8").tobytes()
         out, text_at, link_at = [], 0, 0
         for i, (text_end, link_end) in enumerate(zip(text_ends.tolist(), link_ends.tolist())):
