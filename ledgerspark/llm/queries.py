@@ -18,6 +18,7 @@ from ledgerspark.llm.mixing import mix_sources, word_count
 from ledgerspark.llm.near_duplicates import group_near_duplicates
 from ledgerspark.llm.packing import pack_documents
 from ledgerspark.llm.quality_rules import apply_rules, measure_documents
+from ledgerspark.llm.repeated_passages import repeated_passages, without_spans
 from ledgerspark.llm.sharding import shard_rows
 from ledgerspark.llm.token_alignment import align_tokenizers
 from ledgerspark.llm.winnowing import compare_successors
@@ -114,3 +115,13 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         os.path.join(folder, "piece_bpe_32k.model"),
         keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the strings of 50 bytes that an earlier one has too."""
+    found = repeated_passages(spark, documents(spark, data_dir, "doc_id", "text"))
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("repeated").cast("long").alias("n_spans"),
+        F.sha2(without_spans(F.col("text"), F.col("repeated")), 256).alias("kept_sha256"))
