@@ -33,12 +33,13 @@ from ledgerspark.session import materialize
 
 LENGTH = 50
 GRAM = 20
-BUCKET_BYTES = 24_000_000
+BUCKET_BYTES = 12_000_000
 """Text whose anchors, one in about 16 bytes, are compared in one task."""
-PART_ANCHORS = 1_000_000
-SHARD_BYTES = 1_000_000
+PART_ANCHORS = 400_000
+"""Anchors that a task gathers before it deals or compares them, with about 150 bytes of memory each."""
+SHARD_BYTES = 500_000
 """Passages sorted in one suffix array, with about 120 bytes of memory each byte."""
-GROUP_BYTES = 6_000_000
+GROUP_BYTES = 3_000_000
 """Passages of one group that a task merges; larger groups are dealt again in smaller ones."""
 
 _LAST = np.iinfo(np.int64).max
@@ -135,7 +136,7 @@ def _share_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     names = ["part", "docs", "starts", "counts", "homes"]
     known, homes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    lone = [np.zeros(0, np.uint32), *[np.zeros(0, np.int64)] * 3]
+    lone = [np.zeros(0, np.uint32), np.zeros(0, np.int64), *[np.zeros(0, np.uint32)] * 2]
     waiting, size, current = [], 0, None
 
     def share() -> Iterator[pa.RecordBatch]:
@@ -177,7 +178,7 @@ def _share_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     lone = [values[:0] for values in lone]
                 current = bucket
             waiting.append((np.frombuffer(hashes, "<u4"), np.frombuffer(docs, "<u4") + np.int64(part << 24),
-                            np.frombuffer(starts, "<u4").astype(np.int64), np.frombuffer(counts, "<u4").astype(np.int64)))
+                            np.frombuffer(starts, "<u4"), np.frombuffer(counts, "<u4")))
             size += len(waiting[-1][0])
     if size:
         yield from share()
