@@ -33,9 +33,10 @@ from ledgerspark.session import materialize
 
 LENGTH = 50
 GRAM = 20
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 8_000_000
 """Text whose anchors, one in about 16 bytes, are compared in one task."""
-PART_ANCHORS = 400_000
+SLICE_BYTES = 250_000
+PART_ANCHORS = 200_000
 """Anchors that a task gathers before it deals or compares them, with about 150 bytes of memory each."""
 SHARD_BYTES = 500_000
 """Passages sorted in one suffix array, with about 120 bytes of memory each byte."""
@@ -112,7 +113,7 @@ def _deal_anchors(length: int, buckets: int):
         docs = waiting = 0
         for batch in batches:
             at = 0
-            for texts in text_slices(batch.column(2)):
+            for texts in text_slices(batch.column(2), SLICE_BYTES):
                 hashes, text, starts, counts = anchors(texts, length)
                 held.append((hashes, text + docs, starts, counts))
                 keys.append(batch.column(0).slice(at, len(texts)).to_numpy())
