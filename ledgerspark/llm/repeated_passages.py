@@ -82,7 +82,8 @@ def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     first = np.flatnonzero(np.append(True, (found[1:] != found[:-1]) | (np.diff(places) > 1)))
     counts = np.diff(np.append(first, len(places)))
     text = np.searchsorted(offsets, places[first], "right") - 1
-    return found[first], text, places[first] - offsets[text], counts
+    # The least hashes are all small; mixed again they spread evenly.
+    return mix(found[first] + _MIX[0]), text, places[first] - offsets[text], counts
 
 
 def _blob(values: np.ndarray, kind: str) -> bytes:
