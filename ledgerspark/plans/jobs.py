@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import extract, fact_series, facts as fact_ops, filings as filing_ops
-from ledgerspark.operators import history as hist, reports, store
+from ledgerspark.operators import extract, fact_periods, fact_series, facts as fact_ops, filings as filing_ops
+from ledgerspark.operators import history as hist, reports, store, successions
 from ledgerspark.plans.filing_data import PAGE, FilingData
 from ledgerspark.session import materialize, run_dir
 from ledgerspark.sources import directory as directory_src
@@ -218,6 +218,23 @@ def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_series.peer_comparison(facts_frames(spark, data_dir), submissions)
 
 
+def trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts of four quarters in a row together, at each quarter end."""
+    return fact_periods.trailing_years(discrete_quarters(spark, data_dir))
+
+
+def industry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every amount by industry, its groups and over all companies, per calendar frame."""
+    return fact_periods.industry_totals(facts_frames(spark, data_dir), FilingData(spark, data_dir).tables.submissions)
+
+
+def facts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of a company on the day of each of its annual and quarterly filings."""
+    data = FilingData(spark, data_dir)
+    versions = materialize(spark, fact_series.fact_versions(data.flat_facts), "fact-versions")
+    return fact_periods.facts_as_of(versions, data.filings)
+
+
 # -- reports and pages --------------------------------------------------------
 
 
@@ -391,6 +408,14 @@ def statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_series.reconcile_statements(data.extraction().filing_statements, data.flat_facts)
 
 
+def concept_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which concept continues each line of a company's statements that was renamed."""
+    data = FilingData(spark, data_dir)
+    filings = data.filings.select("cik", "accession", "form", "filing_pos").distinct()
+    cells = data.extraction().aligned.join(filings, ["cik", "accession"])
+    return successions.concept_successions(materialize(spark, hist.cut_quarterly(cells), "statement-lines"))
+
+
 def latest_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three statements of each company's latest 10-K and latest 10-Q."""
     data = FilingData(spark, data_dir)

@@ -7,6 +7,7 @@ name starts with '_' hold shared sub-queries, spliced in by placeholder.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PARTS = {"filings": "_filings.sql", "facts": "_facts.sql", "annual": "_annual.sql", "quarterly": "_quarterly.sql",
@@ -29,6 +30,10 @@ def oracle_sql() -> dict[str, str]:
         for key, part in parts.items():
             sql = sql.replace("{" + key + "}", part)
         out[entry.name[:-4]] = sql.strip()
+    # A query may read the result of another one, by its name in braces.
+    for name, sql in out.items():
+        for other in re.findall(r"\{(\w*[a-z]\w*)\}", sql):
+            out[name] = out[name].replace("{" + other + "}", out[other])
     return out
 
 
