@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import extract, fact_periods, fact_series, facts as fact_ops, filings as filing_ops
-from ledgerspark.operators import history as hist, reports, store, successions
+from ledgerspark.operators import history as hist, refresh, reports, store, successions
 from ledgerspark.plans.filing_data import PAGE, FilingData
 from ledgerspark.session import materialize, run_dir
 from ledgerspark.sources import directory as directory_src
@@ -577,6 +577,19 @@ def write_statement_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("ticker", "form", "statement", "line_index", "line")
 
 
+def refresh_histories(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Stored statement files with the periods that filings have reported since, written back where any are new.
+
+    A later run with the same ``store_path`` starts from the files refreshed there.
+    """
+    data = FilingData(spark, data_dir)
+    path = store_path or run_dir(spark, "statement-files")
+    files = materialize(spark, refresh.current_files(spark, data.tables.stored_statement_files, path), "stored-files")
+    stored = materialize(spark, statement_csv.read_statement_csv(files, data.directory), "stored-rows")
+    history = _written_history(data, stored.filter("cik is not null").select("cik", "form").distinct())
+    return refresh.refresh_histories(spark, files, stored, history, path)
+
+
 def backfill_statements(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Build and store histories only for requested series with none stored."""
     data = FilingData(spark, data_dir)
