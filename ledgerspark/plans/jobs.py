@@ -21,6 +21,7 @@ from ledgerspark.sources import facts as facts_src
 from ledgerspark.sources import pages as pages_src
 from ledgerspark.sources import statement_csv
 from ledgerspark.sources import submissions as subs_src
+from ledgerspark.streaming.facts_intake import current_facts, start_facts_intake
 from ledgerspark.streaming.page_intake import page_register, start_page_intake
 
 # -- directory, profiles and filings -----------------------------------------
@@ -635,3 +636,10 @@ def page_intake(spark: SparkSession, data_dir: str, store_dir: str | None = None
     root = store_dir or run_dir(spark, "page-intake")
     start_page_intake(spark, f"{data_dir}/report_pages*.parquet", root).awaitTermination()
     return page_register(spark, root)
+
+
+def facts_intake(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stream the landed XBRL observations into a store of facts and return the current value of each."""
+    root = store_dir or run_dir(spark, "facts-intake")
+    start_facts_intake(spark, f"{data_dir}/xbrl_facts*.parquet", root).awaitTermination()
+    return current_facts(spark, root)
