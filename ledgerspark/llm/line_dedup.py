@@ -11,6 +11,8 @@ line; later documents lose it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,34 +43,53 @@ FREQUENT = 10_000
 """Templates of more lines are looked up where the lines are, not gathered in one task."""
 
 _PLAIN = 1920
-"""Characters of two bytes in UTF-8, which stand for words without digits; those of one byte stand for numbers."""
+_PLAIN_SIGNS = "".join(chr(0x80 + i) for i in range(_PLAIN))
+"""Characters of two bytes in UTF-8, which stand for words without digits."""
+_NUMBER_SIGNS = "".join(chr(33 + i) for i in range(90))
+"""Characters of one byte, which stand for words with digits."""
+
+# Blocks of four signs at every place, and at those with one of the lowest plain signs.
+_ALL_BLOCKS = "(?s)(?=(.{4}))"
+_LOW_BLOCKS = "(?s)(?=([\u0080-\u02FF].{3}))"
 
 
 def line_templates(line: Column) -> Column:
     """The characters ``signs`` of a line's words and the ``blocks`` it is found by; null under ``MIN_WORDS`` words."""
-    numberless = F.regexp_replace(F.translate(line, "123456789", "000000000"), "0+", "0")
-    words = F.split(F.trim(F.regexp_replace(numberless, WORD_BREAKS, " ")), " ")
+    plain_signs, number_signs = F.split(F.lit(_PLAIN_SIGNS), ""), F.split(F.lit(_NUMBER_SIGNS), "")
+
+    def plain(word: Column) -> Column:
+        return F.get(plain_signs, F.pmod(F.xxhash64(word), F.lit(_PLAIN)).cast("int"))
 
     def sign(word: Column) -> Column:
-        code = F.pmod(F.xxhash64(word), F.lit(_PLAIN))
-        plain = F.lit(0xC280) + F.shiftleft(F.shiftright(code, 6), 8) + code.bitwiseAND(F.lit(63))
-        return F.when(F.contains(word, F.lit("0")), F.lit(33) + code % 90).otherwise(plain)
+        number = F.get(number_signs, (F.pmod(F.xxhash64(word), F.lit(_PLAIN)) % len(_NUMBER_SIGNS)).cast("int"))
+        return F.when(F.contains(word, F.lit("0")), number).otherwise(plain(word))
 
     def template(signs: Column) -> Column:
-        count = F.size(signs)
+        count = F.char_length(signs)
+        placed = F.array(*[F.xxhash64(count, F.lit(i), F.substring(
+            signs, F.floor((count - 3) * i / (BLOCKS - 1)).cast("int") + 1, F.lit(3))) for i in range(BLOCKS)])
+        # The least blocks are wanted, so those with a low first sign do if there are enough of them.
+        anywhere = named(_distinct_blocks(signs, _LOW_BLOCKS), lambda low: F.when(F.size(low) >= BLOCKS, low).otherwise(
+            _distinct_blocks(signs, _ALL_BLOCKS)))
+        least = F.transform(F.slice(F.sort_array(anywhere), 1, BLOCKS), lambda block: F.xxhash64(block))
+        return F.struct(signs.alias("signs"), F.when(count < LONG_WORDS, placed).otherwise(least).alias("blocks"))
+
+    def templates(line: Column, sign: Callable[[Column], Column]) -> Column:
+        return named(F.array_remove(F.split(line, " "), ""), lambda words: F.when(
+            F.size(words) >= MIN_WORDS, named(F.array_join(F.transform(words, sign), ""), template)))
+
+    # Only few lines hold numbers or white space besides spaces.
+    evened = F.regexp_replace(F.regexp_replace(line, WORD_BREAKS, " "), "[0-9]+", "0")
+    return F.when(line.rlike("[0-9\\t\\x0B\\f\\r]"), templates(evened, sign)).otherwise(templates(line, plain))
+
 
-        def block(start: Column, size: int) -> list[Column]:
-            return [F.get(signs, start + i) for i in range(size)]
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is made once per row however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-        placed = F.array(*[F.xxhash64(count, F.lit(i), *block(F.floor((count - 3) * i / (BLOCKS - 1)).cast("int"), 3))
-                           for i in range(BLOCKS)])
-        anywhere = F.transform(F.sequence(F.lit(0), count - 4), lambda i: F.xxhash64(*block(i, 4)))
-        blocks = F.when(count < LONG_WORDS, placed).otherwise(F.slice(F.sort_array(F.array_distinct(anywhere)), 1, BLOCKS))
-        text = F.unhex(F.array_join(F.transform(signs, F.hex), "")).cast("string")
-        return F.when(count >= MIN_WORDS, F.struct(text.alias("signs"), blocks.alias("blocks")))
 
-    # A one-element transform names the signs, so that they are made once per line.
-    return F.element_at(F.transform(F.array(F.transform(words, sign)), template), 1)
+def _distinct_blocks(signs: Column, pattern: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(signs, F.lit(pattern), F.lit(1)))
 
 
 def same_template(first: Column, later: Column) -> Column:
