@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.rows import BROADCAST_ROWS, WORD_BREAKS, field, unwrap, wrap
+from ledgerspark.llm.rows import BROADCAST_ROWS, WORD_BREAKS, field, small, unwrap, wrap
 from ledgerspark.session import materialize
 
 MIN_WORDS = 5
@@ -154,8 +154,10 @@ def dedup_lines(spark: SparkSession, df: DataFrame, text: str = "text") -> DataF
     body = field(rows, text).cast("string")
     lines = rows.select("_row", F.posexplode(F.split(body, "\n")).alias("_line", "words"))
     found = lines.select("_row", "_line", F.xxhash64("words").alias("_exact"), line_templates(F.col("words")).alias("found"))
-    templates = materialize(spark, found.where("found is not null").select("_row", "_line", "_exact", "found.*"), "line-templates")
-    dropped = following_lines(spark, templates).groupBy("_row").agg(F.collect_set("_line").alias("_dropped"))
+    # A filter before writing would make Spark work out every template twice.
+    templates = materialize(spark, found.select("_row", "_line", "_exact", "found.*"), "line-templates").where("signs is not null")
+    dropped = small(spark, following_lines(spark, templates).groupBy("_row").agg(
+        F.collect_set("_line").alias("_dropped")), "dropped-lines")
     kept = F.filter(F.split(body, "\n"), lambda _, place: ~F.array_contains("_dropped", place))
     joined = rows.join(dropped, "_row", "left")
     cleaned = joined.select("row", F.when(F.col("_dropped").isNull(), body).otherwise(F.array_join(kept, "\n")).alias(text),
