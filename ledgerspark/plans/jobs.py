@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import extract, fact_periods, fact_series, facts as fact_ops, filings as filing_ops
-from ledgerspark.operators import history as hist, refresh, reports, store, successions
+from ledgerspark.operators import history as hist, refresh, reports, store, successions, totals
 from ledgerspark.plans.filing_data import PAGE, FilingData
 from ledgerspark.session import materialize, run_dir
 from ledgerspark.sources import directory as directory_src
@@ -409,6 +409,11 @@ def statement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_series.reconcile_statements(data.extraction().filing_statements, data.flat_facts)
 
 
+def statement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of every statement page make up which total, and whether they add up."""
+    return totals.statement_totals(FilingData(spark, data_dir).extraction().filing_statements)
+
+
 def concept_successions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which concept continues each line of a company's statements that was renamed."""
     data = FilingData(spark, data_dir)
