@@ -9,6 +9,7 @@ of the text counts once, so that repetition doesn't drown the difference.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,9 @@ MIN_MARGIN = 0.01
 """Least saving of the best language over the second, as a share of the second's size, to accept it."""
 UNKNOWN = "und"
 
-_OTHER = re.compile(r"[\W\d_]+")
+# Fractions, raised and circled numbers count as word characters in patterns, but are no letters.
+_NUMERALS = "".join(filter(lambda sign: sign.isnumeric() and not sign.isalpha(), map(chr, range(128, sys.maxunicode + 1))))
+_OTHER = re.compile(rf"[\W\d_{_NUMERALS}]+")
 
 
 def letters(text: str) -> bytes:

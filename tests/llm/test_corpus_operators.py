@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerspark.llm.additive_model import text_features
-from ledgerspark.llm.language_id import identify_language, learn_dictionaries
+from ledgerspark.llm.language_id import identify_language, learn_dictionaries, letters
 from ledgerspark.llm.language_model import score_texts
 from ledgerspark.llm.line_dedup import dedup_lines, repeated_lines
 from ledgerspark.llm.mixing import mix_sources, repeat_rows, source_targets
@@ -201,12 +201,16 @@ def test_languages_are_told_apart(spark):
         return " ".join("".join(draw.choices(letters, k=3)) * 2 for _ in range(40))
 
     rows = [(i, text(("abcde", "vwxyz")[i % 2], i), ("one", "two")[i % 2]) for i in range(300)]
-    table = spark.createDataFrame([*rows, (900, "12 !", "one"), (901, None, "two"), (902, "abc", None)],
+    table = spark.createDataFrame([*rows, (900, "12 !", "one"), (901, None, "two"), (902, "abc", None), (903, "½ ² ① Ⅷ", "one")],
                                   "doc_id long, text string, lang string")
     known = learn_dictionaries(spark, table.where("doc_id % 3 != 0"))
     found = table.select("doc_id", "lang", identify_language(F.col("text"), known).alias("found")).collect()
     assert np.mean([row["found"]["closest"] == row["lang"] for row in found if row["doc_id"] < 300]) > 0.98
-    assert [row["found"]["closest"] for row in found if row["doc_id"] in (900, 901)] == ["und", "und"]
+    assert [row["found"]["closest"] for row in found if row["doc_id"] in (900, 901, 903)] == ["und"] * 3
+
+
+def test_letters_of_a_text():
+    assert letters("Straße ½ naïve 12 naïve x² 数据_Ⅷ") == "straße naïve x 数据".encode()
 
 
 def test_language_model_beats_word_frequency_on_held_out_texts(spark):
