@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import AMOUNT
-from ledgerspark.operators.fact_series import QUARTER_DAYS, YEAR_DAYS, is_currency
+from ledgerspark.operators.fact_series import QUARTER_DAYS, YEAR_DAYS, discrete_quarters, is_currency
 
 TOTAL = "decimal(38,6)"
 LEVELS = {"industry": 4, "group": 3, "major": 2}
 """Levels of industry codes, with the leading digits that companies of one code have in common."""
+FLOWS = ("NetIncomeLoss", "OperatingIncomeLoss", "Revenues")
+BALANCES = ("Assets", "AssetsCurrent", "Liabilities", "LiabilitiesCurrent", "StockholdersEquity")
+RATIOS = {
+    "net_margin": ("NetIncomeLoss", "Revenues"),
+    "operating_margin": ("OperatingIncomeLoss", "Revenues"),
+    "return_on_assets": ("NetIncomeLoss", "Assets"),
+    "return_on_equity": ("NetIncomeLoss", "StockholdersEquity"),
+    "current_ratio": ("AssetsCurrent", "LiabilitiesCurrent"),
+    "debt_ratio": ("Liabilities", "Assets"),
+    "revenue_growth": ("Revenues", "earlier_revenues"),
+}
+"""The two amounts that each ratio divides."""
 
 
 def trailing_years(quarters: DataFrame) -> DataFrame:
@@ -88,3 +100,32 @@ def facts_as_of(versions: DataFrame, filings: DataFrame) -> DataFrame:
     return days.withColumn("fact", F.max("fact").over(so_far)).filter("filing is not null").select(
         "cik", "filing.filing_pos", "filing.accession", F.col("day").alias("filing_date"), "concept", "unit", "span",
         "fact.period_start", "fact.period_end", "fact.value", "fact.fact_accession", "fact.known_from")
+
+
+def financial_ratios(flat: DataFrame) -> DataFrame:
+    """Margins, returns, liquidity, debt and growth of each company, currency and quarter end.
+
+    ``flat`` is flatten_facts with the landed ``start``. Flows are sums of the
+    last four quarters, balances the value filed last for the day. A ratio is
+    null without both amounts or with a divisor that isn't above zero.
+    """
+    money = flat.filter(is_currency())
+    years = trailing_years(discrete_quarters(money.filter(F.col("concept").isin(*FLOWS))))
+    balances = money.filter(F.col("start").isNull() & F.col("period_end").isNotNull() & F.col("concept").isin(*BALANCES))
+    balances = balances.groupBy("cik", "concept", "unit", "period_end").agg(
+        F.max(F.struct("filed", "item_pos", "value"))["value"].alias("value"))
+    day = ["cik", "unit", "period_end"]
+    # The revenues of the year that ends where another begins are found by that year's end.
+    before = years.filter("concept = 'Revenues'").select(
+        "cik", "unit", F.col("period_end").alias("_before"), F.col("value").alias("earlier_revenues"))
+    amounts = years.select(*day, "concept", "value", "period_start").unionByName(
+        balances.select(*day, "concept", "value"), allowMissingColumns=True).groupBy(*day).agg(
+        *[F.max(F.when(F.col("concept") == name, F.col("value"))).alias(name) for name in FLOWS + BALANCES],
+        F.date_sub(F.max(F.when(F.col("concept") == "Revenues", F.col("period_start"))), 1).alias("_before"))
+
+    def ratio(name: str) -> Column:
+        part, whole = (F.col(amount).cast("double") for amount in RATIOS[name])
+        return F.when(whole > 0, part / whole - (1 if name == "revenue_growth" else 0)).alias(name)
+
+    found = amounts.join(before, ["cik", "unit", "_before"], "left").select(*day, *map(ratio, RATIOS))
+    return found.filter(F.coalesce(*RATIOS).isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import extract, fact_periods, fact_series, facts as fact_ops, filings as filing_ops
-from ledgerspark.operators import history as hist, refresh, reports, store, successions, totals
+from ledgerspark.operators import history as hist, landing, refresh, reports, store, successions, totals
 from ledgerspark.plans.filing_data import PAGE, FilingData
 from ledgerspark.session import materialize, run_dir
 from ledgerspark.sources import directory as directory_src
@@ -224,6 +224,12 @@ def trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_periods.trailing_years(discrete_quarters(spark, data_dir))
 
 
+def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margins, returns, liquidity, debt and growth of every company at each quarter end."""
+    return fact_periods.financial_ratios(facts_src.flatten_facts(
+        FilingData(spark, data_dir).tables.xbrl_facts, keep=("start",)))
+
+
 def industry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of every amount by industry, its groups and over all companies, per calendar frame."""
     return fact_periods.industry_totals(facts_frames(spark, data_dir), FilingData(spark, data_dir).tables.submissions)
@@ -265,6 +271,13 @@ def latest_filing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_filing_reports(filing_ops.latest_filing(data.filings), data.statement_reports)
 
 
+def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions, facts, filing summaries and report pages that are still to be fetched."""
+    data = FilingData(spark, data_dir)
+    located = data.resolved_statements.unionByName(data.resolved_disclosures)
+    return landing.missing_documents(data.tables, data.directory, data.filings, located)
+
+
 def compact_report_pages(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Write the landed pages as one compacted table, repeated landings collapsed."""
     data = FilingData(spark, data_dir)

@@ -30,10 +30,11 @@ def oracle_sql() -> dict[str, str]:
         for key, part in parts.items():
             sql = sql.replace("{" + key + "}", part)
         out[entry.name[:-4]] = sql.strip()
-    # A query may read the result of another one, by its name in braces.
-    for name, sql in out.items():
-        for other in re.findall(r"\{(\w*[a-z]\w*)\}", sql):
-            out[name] = out[name].replace("{" + other + "}", out[other])
+    # A query may read the results of others, by their names in braces, and these those of others again.
+    for name in out:
+        while others := re.findall(r"\{(\w*[a-z]\w*)\}", out[name]):
+            for other in others:
+                out[name] = out[name].replace("{" + other + "}", out[other])
     return out
 
 
