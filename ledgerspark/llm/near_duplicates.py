@@ -13,7 +13,7 @@ between unrelated fingerprints all lie near 32.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from ledgerspark.session import materialize
 
 HASH_SEED = 42
 BUCKET_ROWS = 2_000
-"""Unrelated fingerprints that a bucket may hold on average; more fingerprints get finer blocks."""
+"""Unrelated fingerprints that a bucket may hold on average; more fingerprints get finer buckets."""
 SPLIT_ROWS = 20_000
 """Larger buckets are cut into parts of about this many rows, compared pair by pair in separate tasks."""
 LEAF_ROWS = 256
@@ -183,15 +183,20 @@ def block_masks(count: int, bits: int) -> list[int]:
 
     The 64 bits are cut into more than ``bits`` blocks; at most ``bits`` blocks
     differ, so some combination of the others is equal. With more fingerprints
-    the blocks are finer and the combinations wider.
+    the blocks are finer and the combinations wider. Of each combination only
+    as many bits are used as keep the buckets below ``BUCKET_ROWS``, so a few
+    large buckets are searched rather than many tiny ones made.
     """
+    used = (max(count - 1, 0) // BUCKET_ROWS).bit_length()
+    if not used:
+        return [0]
     for blocks in range(bits + 1, bits + 5):
         equal = blocks - bits
         if count <= BUCKET_ROWS << (64 * equal // blocks):
             break
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    masks = [((1 << edges[i + 1]) - 1) ^ ((1 << edges[i]) - 1) for i in range(blocks)]
-    return [sum(chosen) for chosen in combinations(masks, equal)]
+    places = [range(edges[i], edges[i + 1]) for i in range(blocks)]
+    return [sum(1 << place for place in list(chain(*chosen))[:used]) for chosen in combinations(places, equal)]
 
 
 def close_fingerprints(spark: SparkSession, prints: DataFrame, bits: int) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerspark.llm.additive_model import fit
-from ledgerspark.llm.near_duplicates import block_masks, close_links, simhashes, spanning
+from ledgerspark.llm.near_duplicates import BUCKET_ROWS, block_masks, close_links, simhashes, spanning
 from ledgerspark.llm.packing import complete_bins, least_sequences
 from ledgerspark.llm.text_statistics import COUNTS, text_counts
 from ledgerspark.llm.token_ids import default_tokenizer, encode_texts
@@ -69,13 +69,15 @@ def test_links_connect_what_all_pairs_connect(spread):
     assert (spanning(len(points), *close_links(points, 4)) == spanning(len(points), one, two)).all()
 
 
-@pytest.mark.parametrize("count", [10, 10 ** 8, 10 ** 12])
+@pytest.mark.parametrize("count", [10, 10 ** 4, 10 ** 6, 10 ** 8, 10 ** 12])
 def test_close_fingerprints_agree_on_a_mask(count):
     random = np.random.default_rng(1)
     masks = block_masks(count, 4)
     for _ in range(300):
         difference = sum({1 << int(bit) for bit in random.integers(0, 64, 4)})
         assert any(difference & mask == 0 for mask in masks)
+    # As many bits as keep the buckets small, and no more.
+    assert all(BUCKET_ROWS / 2 < count / 2 ** mask.bit_count() <= BUCKET_ROWS for mask in masks) or masks == [0]
 
 
 def test_packing_places_every_piece_once_and_few_sequences():
