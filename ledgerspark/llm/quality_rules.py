@@ -4,7 +4,8 @@ Every document is measured; quantile sketches of the measures are built per
 language and source and merged upwards; the fewer documents a group has, the
 more the wider quartiles count, but never those of other languages for measures
 that depend on the language. A document is kept if each of its measures lies within the fences of its group:
-the quartiles, widened by a multiple of the distance between them.
+the quartiles, widened by a multiple of the distance between them. Fixed widths
+only add to it in languages with few documents and for measures that are mostly 0.
 """
 
 from __future__ import annotations
@@ -20,16 +21,18 @@ from ledgerspark.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-REACH = 4.0
+REACH = 6.0
 """Fences lie this many interquartile ranges beyond the quartiles."""
 GROUP_ROWS = 200
 """Quartiles of groups with fewer measured documents are blended with wider ones, by their share of this number."""
 
 
 class Measure(NamedTuple):
-    """A ratio of two counts; ``slack`` is the least distance of a fence from its quartile.
+    """A ratio of two counts; ``slack`` widens its fences while there are few documents to tell how it varies.
 
-    Measures ``by_language`` never take the quartiles of other languages.
+    Measures ``by_language`` never take the quartiles of other languages. Most
+    documents have nothing that a ``sparse`` measure counts, so their quartiles
+    are equal however many there are, and ``slack`` is always the least width.
     """
 
     part: str
@@ -37,15 +40,16 @@ class Measure(NamedTuple):
     slack: float
     lower: bool = False
     by_language: bool = True
+    sparse: bool = False
 
 
 MEASURES = {
     "word_length": Measure("word_chars", "n_words", 2.0, lower=True),
-    "symbols": Measure("n_symbols", "n_words", 0.1, by_language=False),
+    "symbols": Measure("n_symbols", "n_words", 0.1, by_language=False, sparse=True),
     "marks": Measure("n_marks", "n_words", 0.3),
     "capitals": Measure("n_capitals", "word_chars", 0.15),
-    "repeated_lines": Measure("n_dup_lines", "n_lines", 0.6, by_language=False),
-    "repeated_words": Measure("n_repeat_words", "n_words", 0.4),
+    "repeated_lines": Measure("n_dup_lines", "n_lines", 0.6, by_language=False, sparse=True),
+    "repeated_words": Measure("n_repeat_words", "n_words", 0.4, sparse=True),
 }
 
 
@@ -76,7 +80,11 @@ def _fences(name: str) -> Column:
         return blend("own", language if measure.by_language else blend("wider", F.col(f"widest.{name}.{end}")))
 
     low, high = quartile("low"), quartile("high")
-    width = F.greatest((high - low) * REACH, F.lit(measure.slack))
+    if measure.sparse:
+        width = F.greatest((high - low) * REACH, F.lit(measure.slack))
+    else:
+        unknown = 1 - F.least(F.coalesce("wider.n", F.lit(0)) / GROUP_ROWS, F.lit(1.0))
+        width = (high - low) * REACH + unknown * measure.slack
     return F.struct((low - width if measure.lower else F.lit(float("-inf"))).alias("low"), (high + width).alias("high"))
 
 
