@@ -4,6 +4,8 @@ Each document of a source is expected in the mix equally often. The expected
 copies are summed up along the source's documents, one random offset is added, and a
 document is taken once for every whole number its stretch of the sum crosses.
 Documents are lined up by size, so the words taken stay close to the target.
+A source of few documents can still miss it by a large one; several orders and
+offsets are tried for each source, and the closest sample is taken.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ MAX_REPEATS = 3
 STEPS = 1_000_000
 """Parts of a copy that expected copies are counted in."""
 DRAWS = 16
-"""Random offsets drawn for each source; the one whose words come closest to the target is used."""
+"""Offsets tried with each order of a source, evenly spaced from a random one."""
+STRIDES = (1, 3, 7, 19, 29, 43, 61, 97)
+"""Orders tried for each source: every n-th document by size, around and around. All but the first are primes."""
 
 
 def word_count(text: Column) -> Column:
@@ -57,7 +61,7 @@ def source_targets(spark: SparkSession, sizes: DataFrame, weights: Sequence[floa
             break
         limited, level = found[0], (total - (found[1] or 0)) / found[2]
     target = F.least(F.col("weight") * F.lit(level), F.col("limit").cast("double"))
-    return weighed.select("source", "source_size", target.alias("target"))
+    return weighed.withColumn("target", target).drop("weight", "limit", "rank")
 
 
 def mix_sources(spark: SparkSession, df: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
@@ -77,31 +81,36 @@ def mix_sources(spark: SparkSession, df: DataFrame, weights: Sequence[float] = D
         (field(rows, size).cast("long") if size else word_count(field(rows, text))).alias("size"),
         F.xxhash64(F.lit(seed), field(rows, key).cast("string")).alias("_draw"))
     ranked = number_rows(spark, measured, ["source"], ["size", "_draw"])
-    totals = ranked.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = materialize(spark, ranked.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("_rows")), "source-sizes")
     plan = source_targets(spark, totals, weights, max_repeats).select(
-        "source", "source_size", "target",
+        "source", "source_size", "target", "_rows",
         # Whole parts of a copy keep the running sums exact.
         F.when(F.col("source_size") > 0, F.round(F.col("target") * STEPS / F.col("source_size")))
         .otherwise(F.lit(0)).cast("long").alias("_rate"))
     plan = small(spark, plan, "source-plan")
-    joined = ranked.join(plan, same(ranked, plan, ["source"]))
+    joined = ranked.join(plan, same(ranked, plan, ["source"])).drop(plan["source"])
 
-    def copies(offset: Column) -> Column:
-        place = ranked["rank"] * F.col("_rate") + offset
+    def copies(stride: Column, offset: Column) -> Column:
+        # A prime that doesn't divide the number of documents reaches each of them once.
+        nth = F.when(F.col("_rows") % stride == 0, F.col("rank")).otherwise(F.col("rank") * stride % F.col("_rows"))
+        place = nth * F.col("_rate") + offset
         return F.call_function("div", place + F.col("_rate"), F.lit(STEPS)) - F.call_function("div", place, F.lit(STEPS))
 
-    # A few large documents can carry a source's words off its target, so several offsets are drawn.
-    offsets = [F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), ranked["source"]), F.lit(STEPS)) for draw in range(DRAWS)]
-    trials = joined.groupBy(ranked["source"].alias("source")).agg(
+    def offset(draw: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "source") % STEPS + draw * (STEPS // DRAWS), F.lit(STEPS))
+
+    strides = F.explode(F.array(*[F.lit(stride).cast("long") for stride in STRIDES])).alias("_stride")
+    trials = joined.select("source", "target", "size", "rank", "_rows", "_rate", strides).groupBy("source", "_stride").agg(
         F.first("target").alias("target"),
-        *[F.sum(ranked["size"] * copies(offset)).alias(f"_{draw}") for draw, offset in enumerate(offsets)])
-    closest = F.least(*[F.struct(F.abs(F.col(f"_{draw}") - F.col("target")), F.lit(draw).alias("draw"))
-                        for draw in range(DRAWS)]).getField("draw")
-    chosen = small(spark, trials.select("source", F.pmod(F.xxhash64(F.lit(seed), closest, "source"), F.lit(STEPS))
-                                        .alias("_offset")), "source-offsets")
-    joined = joined.join(chosen, ranked["source"].eqNullSafe(chosen["source"]))
-    taken = copies(F.col("_offset"))
-    return unwrap(joined.select("row", ranked["size"], "source_size", "target", taken.alias("copies")),
+        *[F.sum(F.col("size") * copies(F.col("_stride"), offset(F.lit(draw)))).alias(f"_{draw}") for draw in range(DRAWS)])
+    closest = F.least(*[F.struct(F.abs(F.col(f"_{draw}") - F.col("target")).alias("gap"), "_stride", F.lit(draw).alias("draw"))
+                        for draw in range(DRAWS)])
+    best = trials.groupBy("source").agg(F.min(closest).alias("_best"))
+    chosen = small(spark, best.select("source", "_best._stride", offset(F.col("_best.draw")).alias("_offset")), "source-samples")
+    joined = joined.join(chosen, same(joined, chosen, ["source"])).drop(chosen["source"])
+    taken = copies(F.col("_stride"), F.col("_offset"))
+    return unwrap(joined.select("row", "size", "source_size", "target", taken.alias("copies")),
                   ["size", "source_size", "target", "copies"])
 
 

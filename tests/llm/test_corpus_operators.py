@@ -13,7 +13,7 @@ from ledgerspark.llm.language_id import identify_language, learn_dictionaries, l
 from ledgerspark.llm.language_model import score_texts
 from ledgerspark.llm.line_dedup import dedup_lines, repeated_lines
 from ledgerspark.llm.mixing import mix_sources, repeat_rows, source_targets
-from ledgerspark.llm.near_duplicates import group_near_duplicates
+from ledgerspark.llm.near_duplicates import close_fingerprints, connect, group_near_duplicates, spanning
 from ledgerspark.llm.packing import complete_bins, pack_documents
 from ledgerspark.llm.quality_rules import apply_rules, measure_documents
 from ledgerspark.llm.sharding import shard_rows
@@ -88,6 +88,29 @@ def test_mix_comes_near_its_targets(spark):
     assert repeat_rows(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+@pytest.mark.parametrize("documents, allowed", [(10, 0.25), (50, 0.03)])
+def test_small_sources_come_near_their_targets_too(spark, documents, allowed):
+    draw = random.Random(documents)
+    rows = [(i, f"s{i % 8}", int(draw.lognormvariate(5, 1))) for i in range(8 * documents)]
+    mixed = mix_sources(spark, spark.createDataFrame(rows, "doc_id long, source string, size long"), size="size")
+    for row in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"),
+                                           F.max("copies").alias("most")).collect():
+        assert abs(row["taken"] / row["target"] - 1) < allowed and row["most"] <= 3
+
+
+def test_fences_follow_how_much_a_language_varies(spark):
+    def text(seed: int, low: int, high: int) -> str:
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(low, high))) for _ in range(100))
+
+    # Made-up languages: words of 5 or 6 letters, and of 2 to 12. Document 600 has words of 7 letters.
+    rows = [(i, text(i, 5, 6), "even", "s") for i in range(300)] + [(i, text(i, 2, 12), "mixed", "s") for i in range(300, 600)]
+    rows += [(600, text(600, 7, 7), "even", "s"), (601, text(601, 7, 7), "mixed", "s"), (602, text(602, 7, 7), "rare", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    rejected = apply_rules(spark, measure_documents(table)).where("not kept").select("doc_id").collect()
+    assert [row["doc_id"] for row in rejected] == [600]
+
+
 def test_recurring_lines_stay_in_one_document(spark):
     passage, other = invented(1, 60), invented(2, 60).split()
     edited = " ".join([*other[:50], "changed", *other[51:]])
@@ -129,6 +152,24 @@ def test_frequent_templates_are_found_like_others(spark):
         assert sorted(map(tuple, repeated_lines(spark, keys, frequent).collect())) == expected
 
 
+def test_fingerprint_links_connect_what_all_pairs_connect(spark):
+    draw = np.random.default_rng(5)
+    centres = draw.integers(0, 2 ** 63, 4000)
+    copies = centres[:3000]
+    for _ in range(3):
+        copies = copies ^ (np.int64(1) << draw.integers(0, 63, 3000))
+    points = np.unique(np.concatenate([centres, copies]))
+    one, two = [], []
+    for i, point in enumerate(points):
+        near = np.flatnonzero(np.bitwise_count((points ^ point).view(np.uint64)) <= 4)
+        one += [i] * len(near)
+        two += near.tolist()
+    root = spanning(len(points), np.array(one), np.array(two))
+    prints = spark.createDataFrame([(int(point),) for point in points], "print long")
+    found = dict(map(tuple, connect(spark, close_fingerprints(spark, prints, 4)).collect()))
+    assert [found.get(int(point), int(point)) for point in points] == points[root].tolist()
+
+
 def test_near_duplicates_name_their_smallest_key(spark, docs):
     rows = group_near_duplicates(spark, docs).collect()
     by_key = {row["doc_id"]: row for row in rows if row["doc_id"] is not None}
