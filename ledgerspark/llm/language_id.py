@@ -29,13 +29,18 @@ MIN_MARGIN = 0.01
 UNKNOWN = "und"
 
 # Fractions, raised and circled numbers count as word characters in patterns, but are no letters.
-_NUMERALS = "".join(filter(lambda sign: sign.isnumeric() and not sign.isalpha(), map(chr, range(128, sys.maxunicode + 1))))
-_OTHER = re.compile(rf"[\W\d_{_NUMERALS}]+")
+_NUMERALS = frozenset(filter(lambda sign: sign.isnumeric() and not sign.isalpha(), map(chr, range(128, sys.maxunicode + 1))))
+_OTHER = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> bytes:
     """The distinct words of a text in lower case, letters only, in order of appearance."""
-    return " ".join(dict.fromkeys(_OTHER.sub(" ", text.lower()).split())).encode()
+    words = _OTHER.sub(" ", text.lower())
+    if not words.isascii():
+        # A pattern that lists every numeral tries them one by one on each letter.
+        for sign in _NUMERALS.intersection(words):
+            words = words.replace(sign, " ")
+    return " ".join(dict.fromkeys(words.split())).encode()
 
 
 def learn_dictionaries(spark: SparkSession, labelled: DataFrame, key: str = "doc_id", text: str = "text",

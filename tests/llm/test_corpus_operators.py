@@ -1,6 +1,8 @@
 """Operators on small made-up tables with nulls, empty texts, repeated rows and clashing column names."""
 
 import random
+import re
+import timeit
 from collections import Counter
 
 import numpy as np
@@ -254,6 +256,12 @@ def test_letters_of_a_text():
     assert letters("Straße ½ naïve 12 naïve x² 数据_Ⅷ") == "straße naïve x 数据".encode()
 
 
+def test_letters_take_little_longer_than_a_plain_pattern():
+    text = "straße naïve 数据 " * 2000
+    plain = min(timeit.repeat(lambda: re.sub(r"[\W\d_]+", " ", text), number=1, repeat=5))
+    assert min(timeit.repeat(lambda: letters(text), number=1, repeat=5)) < 10 * plain
+
+
 def test_language_model_beats_word_frequency_on_held_out_texts(spark):
     def text(seed: int) -> str:
         draw = random.Random(seed)
