@@ -21,38 +21,41 @@ def find_totals(values: np.ndarray, unit: float) -> list[tuple[int, int, int]]:
     """
     free: list[int] = []
     found = []
+    amounts = np.nan_to_num(values)
     for i, row in enumerate(values):
         there = ~np.isnan(row)
         if not there.any():
             continue
-        if row[there].any():
-            total, counted = np.zeros(len(row)), 0
-            for n, line in enumerate(reversed(free), start=1):
-                amounts = np.nan_to_num(values[line])
-                less = amounts - total
-                total = total + amounts
-                counted += bool(amounts[there].any())
-                slack = (n + 1) * unit / 2
-                added = (np.abs(total - row)[there] <= slack).all()
-                if counted >= 2 and (added or (np.abs(less - row)[there] <= slack).all()):
-                    found += [(i, part, 1 if added or part == line else -1) for part in free[-n:]]
-                    del free[-n:]
-                    break
+        if len(free) > 1 and row[there].any():
+            # All runs of free lines at once: run n holds the n + 1 nearest.
+            above = amounts[free[::-1]][:, there]
+            sums = above.cumsum(axis=0)
+            less = above.copy()
+            less[1:] -= sums[:-1]
+            slack = (np.arange(len(free)) + 2)[:, None] * unit / 2
+            added = (np.abs(sums - row[there]) <= slack).all(axis=1)
+            fits = added | (np.abs(less - row[there]) <= slack).all(axis=1)
+            fits &= above.any(axis=1).cumsum() >= 2
+            if fits.any():
+                n = int(fits.argmax())
+                parts = free[-n - 1:]
+                found += [(i, part, 1 if added[n] or part == parts[0] else -1) for part in parts]
+                del free[-n - 1:]
         free.append(i)
     return found
 
 
 def _totals_of_pages(lines: pa.Array) -> pa.Array:
     """The triples of each page's cells, with lines named by their row_pos."""
+    row_pos, col_pos, value, unit = (column.to_numpy(zero_copy_only=False) for column in lines.values.flatten())
+    bounds = lines.offsets.to_numpy()
     out = []
-    for cells in lines.to_pylist():
-        rows = sorted({cell["row_pos"] for cell in cells})
-        place = {row: i for i, row in enumerate(rows)}
-        values = np.full((len(rows), 1 + max(cell["col_pos"] for cell in cells)), np.nan)
-        for cell in cells:
-            if cell["value"] is not None:
-                values[place[cell["row_pos"]], cell["col_pos"]] = cell["value"]
-        out.append([{"total": rows[a], "line": rows[b], "sign": sign} for a, b, sign in find_totals(values, cells[0]["unit"])])
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        rows, place = np.unique(row_pos[start:end], return_inverse=True)
+        columns = col_pos[start:end]
+        values = np.full((len(rows), 1 + columns.max()), np.nan)
+        values[place, columns] = value[start:end]
+        out.append([{"total": int(rows[a]), "line": int(rows[b]), "sign": sign} for a, b, sign in find_totals(values, unit[start])])
     return pa.array(out, pa.list_(pa.struct([("total", pa.int32()), ("line", pa.int32()), ("sign", pa.int32())])))
 
 

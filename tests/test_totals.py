@@ -1,5 +1,7 @@
 """Totals of made-up statements."""
 
+import time
+
 import numpy as np
 
 from ledgerspark.operators.totals import find_totals, statement_totals
@@ -34,3 +36,10 @@ def test_landed_statements_have_totals(spark, data_root):
     rows = jobs.statement_totals(spark, str(data_root / "sf0.001")).collect()
     assert len({(r.accession, r.statement, r.total) for r in rows}) == len(rows) > 0
     assert any(r.adds_up for r in rows)
+
+
+def test_totals_of_a_long_page_are_found_quickly():
+    values = np.random.default_rng(1).random((600, 4)) * 1e6
+    start = time.process_time()
+    find_totals(values, 1.0)
+    assert time.process_time() - start < 3
