@@ -65,3 +65,27 @@ def test_only_wanted_pages_are_deduplicated_whatever_their_number(spark, data_ro
     landed = spark.read.parquet(str(data_root / "sf0.001" / "report_pages.parquet"))
     plan = pages.select_pages(spark, landed, landed.limit(3))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+def test_statement_reports_are_parsed_once_and_others_not_at_all(spark):
+    from ledgerspark.operators import reports
+    from ledgerspark.sources.summaries import report_index
+
+    # A made-up summary: a statement, a note and a statement whose long name spells the word with an entity.
+    xml = "<FilingSummary>" + "".join(
+        f"<Report><HtmlFileName>R{i}.htm</HtmlFileName><LongName>{name}</LongName><ShortName>{i}</ShortName></Report>"
+        for i, name in enumerate(["1 - Statement - A", "2 - Disclosure - B", "3 - &#83;tatement - C"])) + "</FilingSummary>"
+    summaries = spark.createDataFrame([("1", "2", xml)], "cik string, accession string, summary_xml string")
+    listed = report_index(summaries, reports.STATEMENT_WORD)
+    assert [row.report_pos for row in listed.orderBy("report_pos").collect()] == [0, 2]
+    found = reports.statement_reports(listed)
+    assert plan_of(found).count("from_xml(") == 1
+    assert sorted(row.file_name for row in found.collect()) == ["R0.htm", "R2.htm"]
+
+
+def test_digits_of_value_cells_are_read_once(spark):
+    from ledgerspark.functions import html_cells
+    from ledgerspark.operators import extract
+
+    plan = plan_of(extract.statement_pages(spark.createDataFrame([], html_cells.ROW_DDL)))
+    assert plan.count("[^0-9.]") == 1
