@@ -121,13 +121,19 @@ def reconcile_statements(statements: DataFrame, flat: DataFrame) -> DataFrame:
     the page's unit. Signs are ignored: pages show some lines reversed. Statuses
     are unclear (the page states no single unit), no_fact, agrees and differs.
     """
-    prefix = "us-gaap_"
+    prefix, filing = "us-gaap_", ["cik", "accession"]
+    same_fact = [*filing, "period_end", "name"]
     amounts = statements.filter(F.col("value").isNotNull() & F.col("concept").startswith(prefix)).withColumn(
-        "name", F.substr("concept", F.lit(len(prefix) + 1)))
-    # A filing gives one concept on one date only a few values, so each list is short.
-    reported = flat.groupBy("cik", "accession", "period_end", F.col("concept").alias("name")).agg(
-        F.collect_set(F.struct(is_currency().alias("currency"), F.abs("value").alias("value"))).alias("facts"))
-    joined = amounts.join(reported, ["cik", "accession", "period_end", "name"], "left")
+        "name", F.substr("concept", F.lit(len(prefix) + 1))).drop("concept")
+    reported = flat.select(*filing, "period_end", F.col("concept").alias("name"), F.struct(
+        is_currency().alias("currency"), F.abs("value").alias("value")).alias("fact")).dropna(subset=same_fact)
+    # Amounts and facts meet in one shuffle, by filing: neighbouring rows stay neighbours and compress well. Its fixed
+    # number of partitions keeps adaptive execution from merging them, by that small size, into too much to sort in memory.
+    partitions = int(flat.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = amounts.unionByName(reported, allowMissingColumns=True).repartition(partitions, *filing)
+    # A filing gives one concept on one date only a few values, so each set is small.
+    joined = dealt.withColumn("facts", F.collect_set("fact").over(Window.partitionBy(*same_fact))).filter(
+        F.col("fact").isNull()).withColumn("concept", F.concat(F.lit(prefix), "name"))
     size, millions = F.abs("value"), F.col("scale") == "millions"
     scaled = F.col("scale").isin("thousands", "millions")
     whole = F.when(scaled, size * 1000).otherwise(size)
@@ -136,7 +142,7 @@ def reconcile_statements(statements: DataFrame, flat: DataFrame) -> DataFrame:
     half_unit = F.when(millions, F.lit(500_000)).when(scaled, F.lit(500)).otherwise(cent)
     agrees = F.exists("facts", lambda fact: F.when(fact["currency"], F.abs(fact["value"] - whole) <= half_unit)
                       .otherwise(F.abs(fact["value"] - printed) <= cent))
-    status = (F.when(F.col("scale") == "mixed", "unclear").when(F.col("facts").isNull(), "no_fact")
+    status = (F.when(F.col("scale") == "mixed", "unclear").when(F.size("facts") == 0, "no_fact")
               .when(agrees, "agrees").otherwise("differs"))
     return joined.select("cik", "accession", "statement", "row_pos", "col_pos", "concept", "period_end", "value",
                          status.alias("status"))

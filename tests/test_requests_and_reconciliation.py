@@ -69,6 +69,22 @@ def test_reconciliation_follows_the_printed_unit(spark):
     assert got == {0: "agrees", 1: "differs", 2: "agrees", 3: "agrees", 4: "unclear", 5: "no_fact", 6: "agrees"}
 
 
+def test_reconciliation_shuffles_once_and_keeps_repeated_and_undated_amounts(spark):
+    line = ("c", "a", "income_statement", 0, 0, "us-gaap_Sales", "2023-12-31", Decimal(5), "unstated")
+    undated = (*line[:3], 1, *line[4:6], None, *line[7:])
+    statements = spark.createDataFrame([line, line, undated], "cik string, accession string, statement string, row_pos int, "
+        "col_pos int, concept string, period_end string, value decimal(28,6), scale string"
+    ).withColumn("period_end", F.col("period_end").cast("date"))
+    facts = spark.createDataFrame([("c", "a", "Sales", "USD", day, Decimal(5)) for day in ("2023-12-31", "2023-12-31", None)],
+        "cik string, accession string, concept string, unit string, period_end string, value decimal(28,6)"
+    ).withColumn("period_end", F.col("period_end").cast("date"))
+    checked = fact_series.reconcile_statements(statements, facts)
+    assert sorted((r.row_pos, r.concept, r.status) for r in checked.collect()) == [
+        (0, "us-gaap_Sales", "agrees"), (0, "us-gaap_Sales", "agrees"), (1, "us-gaap_Sales", "no_fact")]
+    plan = fact_series.reconcile_statements(statements, facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_second_timeline_builds_nothing(spark, data_root, monkeypatch):
     where, store = str(data_root / "sf0.001"), run_dir(spark, "timeline-test")
     first = {tuple(r) for r in jobs.income_timeline(spark, where, store).collect()}
