@@ -34,13 +34,13 @@ def test_a_named_filing_parses_only_its_own_pages(spark, data_root, monkeypatch)
         (F.col("cik") == request.cik) & (F.col("statement") == "income_statement"))
     accession = named.agg({"accession": "min"}).first()[0]
     parsed = []
-    whole = filing_data.pages_src.page_cells
+    whole = filing_data.pages_src.page_rows
 
     def record(pages):
         parsed.extend((r.cik, r.accession) for r in pages.select("cik", "accession").collect())
         return whole(pages)
 
-    monkeypatch.setattr(filing_data.pages_src, "page_cells", record)
+    monkeypatch.setattr(filing_data.pages_src, "page_rows", record)
     dashed = f"{accession[:10]}-{accession[10:12]}-{accession[12:]}"
     only = spark.createDataFrame([(request.request_id,)], "request_id bigint")
     got = jobs.requested_statements(spark, where, {request.request_id: dashed}, ["income_statement"]).join(
