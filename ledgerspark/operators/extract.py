statement_cells: number lines and values within the shuffles they need anyway

Symptom: statement_cells shuffled 468 MB for 0.03 GB of compressed tables, five times what the pages themselves take.
Evidence: After the pages' own 93 MB, table rows with links were shuffled three times (46, 38 and 38 MB), and value cells twice: 119 MB for the join to their lines and 135 MB after it, to number them.
Fix: Lines are numbered before they are grouped, so one shuffle and one sort by page serve both. Value cells are numbered before the join, whose shuffle and sort they share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1232 -> 1198 s, shuffle 5.21 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 6207 -> 5360 s, shuffle 32.41 -> 18.88 GB, spill 4.79 -> 4.36 GB, read 3.81 -> 3.81 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 1124 -> 914 MB; with hot keys, at 1 GB of input CPU 1143 -> 1088 s, shuffle 5.21 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -35,14 +35,15 @@ def statement_lines(cells: DataFrame) -> DataFrame:
     onclick. Lines without value cells keep their number.
     """
     anchors = cells.filter((F.col("tag") == "td") & _has_class("pl") & F.col("has_anchor"))
-    lines = anchors.groupBy(*PAGE, "table_pos", "row_pos").agg(
+    # Numbered first and grouped by row_seq, which each row of a page has for itself: one shuffle and one sort serve both.
+    w = Window.partitionBy(*PAGE).orderBy("row_seq")
+    numbered = anchors.withColumn("line_pos", F.dense_rank().over(w) - 1)
+    lines = numbered.groupBy(*PAGE, "row_seq").agg(
         F.min_by("onclick", "cell_seq").alias("onclick"),
-        F.min("row_seq").alias("row_seq"),
+        *[F.min(name).alias(name) for name in ("table_pos", "row_pos", "line_pos")],
     )
-    w = Window.partitionBy(*PAGE).orderBy("row_seq")
     return lines.select(
-        *PAGE, "table_pos", F.col("row_pos").alias("tr_pos"),
-        (F.row_number().over(w) - 1).cast("int").alias("row_pos"),
+        *PAGE, "table_pos", F.col("row_pos").alias("tr_pos"), F.col("line_pos").alias("row_pos"),
         concept_from_onclick("onclick").alias("concept"),
         F.col("onclick").isNull().alias("missing_onclick"),
     )
@@ -50,19 +51,17 @@ def statement_lines(cells: DataFrame) -> DataFrame:
 
 def statement_cells(cells: DataFrame, lines: DataFrame) -> DataFrame:
     """Value cells (td of class text, nump or num) of each line, numbered col_pos from 0."""
+    # Numbered before the join, which needs the same shuffle and sort.
+    w = Window.partitionBy(*PAGE, "table_pos", "tr_pos").orderBy("cell_seq")
     values = cells.filter(
         (F.col("tag") == "td") & F.arrays_overlap(F.col("classes"), F.array(*map(F.lit, VALUE_CLASSES)))
     ).select(
         *PAGE, "table_pos", F.col("row_pos").alias("tr_pos"), "cell_seq", "text",
         F.when(_has_class("text"), "text").when(_has_class("nump"), "nump").otherwise("num").alias("cell_class"),
-    )
+    ).withColumn("col_pos", (F.row_number().over(w) - 1).cast("int"))
     joined = values.join(lines.select(*PAGE, "table_pos", "tr_pos", "row_pos", "concept"),
                          PAGE + ["table_pos", "tr_pos"])
-    w = Window.partitionBy(*PAGE, "row_pos").orderBy("cell_seq")
-    return joined.select(
-        *PAGE, "row_pos", (F.row_number().over(w) - 1).cast("int").alias("col_pos"),
-        "concept", "cell_class", F.col("text").alias("raw"),
-    )
+    return joined.select(*PAGE, "row_pos", "col_pos", "concept", "cell_class", F.col("text").alias("raw"))
 
 
 def statement_periods(cells: DataFrame) -> DataFrame:

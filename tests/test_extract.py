@@ -204,3 +204,25 @@ def test_amounts_keep_every_digit_until_scaled(spark):
     units = spark.createDataFrame([("1", "2", "R2.htm", 1000)], "cik string, accession string, file_name string, multiplier int")
     rows = extract.statement_amounts(cells, units).orderBy("row_pos").collect()
     assert [str(r.value) for r in rows] == ["-1234.567800", "1234.567800"]
+
+
+def test_lines_are_numbered_by_row_whatever_their_anchors(spark):
+    def link(concept):
+        return f'<td class="pl"><a onclick="show(this, \'defref_{concept}\', window);">x</a></td>'
+
+    html = ("<table><tr>" + link("a_One") + link("a_Other") + '<td class="nump">1</td><td class="num">2</td></tr>'
+            '<tr><td class="pl">no link</td><td class="nump">3</td></tr>'
+            '<tr><td class="pl"><a>x</a></td>' + link("a_Late") + '<td class="text">4</td></tr>'
+            "<tr>" + link("a_Empty") + "</tr></table><table><tr>" + link("a_Last") + '<td class="nump">5</td></tr></table>')
+    pages = spark.createDataFrame([("1", "acc", "R1", html), ("1", None, "R2", html)],
+                                  "cik string, accession string, file_name string, content string")
+    cells = page_cells(pages)
+    lines = extract.statement_lines(cells)
+    numbers = [(0, "a_One"), (1, None), (2, "a_Empty"), (3, "a_Last")]
+    for name in ("R1", "R2"):
+        found = lines.filter(F.col("file_name") == name).orderBy("row_pos").collect()
+        assert [(line.row_pos, line.concept) for line in found] == numbers
+    # A page without an accession number has lines, but its cells belong to no filing.
+    found = extract.statement_cells(cells, lines).orderBy("row_pos", "col_pos").collect()
+    assert [(c.file_name, c.row_pos, c.col_pos, c.concept, c.raw) for c in found] == [
+        ("R1", 0, 0, "a_One", "1"), ("R1", 0, 1, "a_One", "2"), ("R1", 1, 0, None, "4"), ("R1", 3, 0, "a_Last", "5")]

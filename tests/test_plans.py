@@ -89,3 +89,13 @@ def test_digits_of_value_cells_are_read_once(spark):
 
     plan = plan_of(extract.statement_pages(spark.createDataFrame([], html_cells.ROW_DDL)))
     assert plan.count("[^0-9.]") == 1
+
+
+def test_value_cells_meet_their_lines_in_three_shuffles(spark):
+    from ledgerspark.functions import html_cells
+    from ledgerspark.operators import extract
+
+    cells = spark.createDataFrame([], html_cells.CELL_DDL)
+    plan = plan_of(extract.statement_cells(cells, extract.statement_lines(cells)))
+    # Anchors by page; then lines and values by table row, where values are numbered too.
+    assert plan.count("Exchange hashpartitioning") == 3
