statement_history_csv: shuffle statement rows once by series, and join labels before the grid

Symptom: statement_history_csv shuffled 388 MB for 0.05 GB of compressed tables, though the pages themselves take 32 MB.
Evidence: Statement rows were shuffled once to sum repeated concepts (63 MB) and again to choose each period's filing (60 MB); then every row of the finished grid was shuffled to get its line number (35 MB) and again for its label (21 MB).
Fix: One shuffle by series serves the sums and the choice of filings. Labels and line numbers are joined to the lines before there is a row for every period.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1918 -> 1759 s, shuffle 5.18 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.71 GB, longest task 80 -> 70 s, peak JVM execution memory of a task 545 -> 503 MB; at 6 GB of input CPU 9124 -> 8984 s, shuffle 34.76 -> 24.11 GB, spill 1.41 -> 0.04 GB, read 4.22 -> 4.15 GB, longest task 407 -> 465 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 2252 -> 1828 s, shuffle 5.18 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.72 GB, longest task 80 -> 64 s, peak JVM execution memory of a task 545 -> 503 MB.

@@ -67,18 +67,21 @@ def order_statement(stitched: DataFrame) -> DataFrame:
     )
 
 
-def complete_grid(stitched: DataFrame) -> DataFrame:
+def complete_grid(stitched: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Every concept of a series at every period of the series; missing cells are null and filled.
 
-    Periods per series are bounded by the filings read times the date columns
-    per page, so the grid grows linearly with the concepts.
+    ``lines`` lists the concepts of each series with more columns to keep, such
+    as labels; default the concepts alone. Periods per series are bounded by
+    the filings read times the date columns per page, so the grid grows
+    linearly with the concepts.
     """
-    concepts = stitched.select(*SERIES, "concept").distinct()
+    if lines is None:
+        lines = stitched.select(*SERIES, "concept").distinct()
     periods = stitched.select(*SERIES, "period_end").distinct()
     cells = stitched.select(*SERIES, "concept", "period_end", "value", "accession", "scale",
                             F.lit(False).alias("filled"))
-    return concepts.join(periods, SERIES).join(cells, SERIES + ["concept", "period_end"], "left").select(
-        *SERIES, "concept", "period_end", "value", "accession", "scale",
+    return lines.join(periods, SERIES).join(cells, SERIES + ["concept", "period_end"], "left").select(
+        *lines.columns, "period_end", "value", "accession", "scale",
         F.coalesce("filled", F.lit(True)).alias("filled"),
     )
 
@@ -100,10 +103,10 @@ def label_statement(stitched: DataFrame, labels: DataFrame) -> DataFrame:
 
 def statement_history(stitched: DataFrame, labels: DataFrame) -> DataFrame:
     """Dense, labelled, ordered history rows: one per (cik, form, statement, concept, period_end)."""
-    grid = complete_grid(stitched)
     order = order_statement(stitched).select(*SERIES, "concept", "line_no")
-    named = label_statement(stitched, labels)
-    return grid.join(order, SERIES + ["concept"]).join(named, ["cik", "concept"]).select(
+    # Labels and line numbers meet here, before there is a row for every period.
+    lines = order.join(label_statement(stitched, labels), ["cik", "concept"])
+    return complete_grid(stitched, lines).select(
         *SERIES, "concept", "label", "line_no", "period_end", "value", "scale", "accession",
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import extract, filings as filing_ops, history as hist, reports
-from ledgerspark.session import materialize
+from ledgerspark.session import materialize, parse_parallelism
 from ledgerspark.sources import directory as directory_src
 from ledgerspark.sources import facts as facts_src
 from ledgerspark.sources import pages as pages_src
@@ -119,7 +119,11 @@ class FilingData:
             labels = labels.join(companies.select("cik").distinct(), "cik", "left_semi")
         recent = materialize(self.spark, filing_ops.recent_filings(filings), "recent-filings")
         ex = self.extraction(recent, written=True, statements=statements)
-        consolidated = hist.consolidate_concepts(hist.cut_quarterly(ex.filing_statements))
+        # One shuffle by series serves both the sums and the choice among filings. A series is small, since few filings
+        # are recent, but its rows pack so well that partitions sized by bytes would hold too many: their number is given.
+        partitions = parse_parallelism(self.spark, self.tables.report_pages)
+        rows = hist.cut_quarterly(ex.filing_statements).repartition(partitions, *hist.SERIES)
+        consolidated = hist.consolidate_concepts(rows)
         stitched = materialize(self.spark, hist.stitch(consolidated, recent), "stitched")
         return ex, stitched, hist.statement_history(stitched, labels)
 

@@ -58,6 +58,24 @@ def test_newest_filing_supplies_whole_column(spark):
     assert order == {"A": 0, "B": 1}
 
 
+def test_history_fills_lines_with_a_concept_at_every_period(spark):
+    def row(concept, date, value, line):
+        return "c1", "10-K", "balance_sheet", concept, date, amount(value), "new", 0, line, "thousands"
+
+    stitched = spark.createDataFrame(
+        [row("x_A", D22, "1", 0), row(None, D22, "2", 1), row("x_B", D21, "3", 2)],
+        "cik string, form string, statement string, concept string, period_end date, value decimal(28,6), "
+        "accession string, filing_pos int, row_pos int, scale string")
+    labels = spark.createDataFrame([("c1", "A", "Assets"), ("c1", None, "None")], "cik string, concept string, label string")
+    history = hist.statement_history(stitched, labels)
+    assert history.columns == ["cik", "form", "statement", "concept", "label", "line_no", "period_end", "value", "scale",
+                               "accession"]
+    # The line without a concept keeps its number but is not part of the history.
+    got = {(r.label, r.line_no, r.period_end, r.value) for r in history.collect()}
+    assert history.count() == 4 and got == {("Assets", 0, D22, amount("1")), ("Assets", 0, D21, None),
+                                            ("x_B", 2, D22, None), ("x_B", 2, D21, amount("3"))}
+
+
 def test_quarterly_cut_and_repeated_dates(spark):
     q = [(0, 0, "A", D22, "1"), (0, 1, "A", D21, "2"), (0, 2, "A", D22, "30"), (0, 3, "A", D21, "40")]
     data = [("c1", "q1", "10-Q", "income_statement", r, c, k, d, amount(v), "unstated") for r, c, k, d, v in q]

@@ -99,3 +99,28 @@ def test_value_cells_meet_their_lines_in_three_shuffles(spark):
     plan = plan_of(extract.statement_cells(cells, extract.statement_lines(cells)))
     # Anchors by page; then lines and values by table row, where values are numbered too.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_statement_rows_are_shuffled_once_until_they_are_stitched(spark, data_root, monkeypatch):
+    from ledgerspark.plans import filing_data
+
+    plans, write = {}, filing_data.materialize
+
+    def watched(spark, df, name):
+        plans[name] = plan_of(df)
+        return write(spark, df, name)
+
+    monkeypatch.setattr(filing_data, "materialize", watched)
+    filing_data.FilingData(spark, str(data_root / "sf0.001")).history_parts()
+    assert plans["stitched"].count("Exchange hashpartitioning") == 1
+
+
+def test_history_rows_are_shuffled_only_to_fill_the_grid(spark):
+    from ledgerspark.operators import history
+
+    stitched = spark.createDataFrame([], "cik string, form string, statement string, concept string, period_end date, "
+                                         "value decimal(28,6), accession string, filing_pos int, row_pos int, scale string")
+    labels = spark.createDataFrame([], "cik string, concept string, label string")
+    plan = history.statement_history(stitched, labels)._jdf.queryExecution().optimizedPlan().toString()
+    # The grid's own join is outermost, so labels and line numbers joined single lines before it.
+    assert re.search(r"\bJoin (\w+)", plan)[1] == "LeftOuter"
